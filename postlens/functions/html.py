@@ -13,9 +13,11 @@ Both are Arrow-batched pandas UDFs over the standard library:
 from __future__ import annotations
 
 import html
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -23,6 +25,10 @@ from pyspark.sql.types import StringType
 
 from postlens.functions.text import col_of
 
+# Ship this module's code to the Python workers with the UDFs themselves, so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @pandas_udf(StringType())
 def _unescape(texts: pd.Series) -> pd.Series:
