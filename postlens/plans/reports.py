@@ -120,16 +120,16 @@ FROM {table} WHERE full_text IS NOT NULL AND contains(full_text, '{marker}')
 """
 
 
-def _counts_sql(value: str, name: str, marker: str, uses: str = "n_uses") -> str:
+def _counts_sql(value: str, name: str, marker: str, uses: str = "n_uses", table: str = "posts") -> str:
     return f"""
 SELECT {name}, count(*) AS {uses}, count(DISTINCT id) AS n_posts FROM
-  (SELECT id, {value} AS {name} FROM ({_words_sql('posts', marker)}))
+  (SELECT id, {value} AS {name} FROM ({_words_sql(table, marker)}))
 WHERE {name} IS NOT NULL AND {name} <> '' GROUP BY {name}
 """
 
 
-HASHTAG_COUNTS_SQL = _counts_sql(
-    r"CASE WHEN starts_with(w, '#') THEN lower(regexp_extract(w, '^#([\p{L}\p{N}_]+)', 1)) END", "tag", "#")
+_HASHTAG_SQL = r"CASE WHEN starts_with(w, '#') THEN lower(regexp_extract(w, '^#([\p{L}\p{N}_]+)', 1)) END"
+HASHTAG_COUNTS_SQL = _counts_sql(_HASHTAG_SQL, "tag", "#")
 MENTION_COUNTS_SQL = _counts_sql(
     "CASE WHEN starts_with(w, '@') THEN lower(regexp_extract(w, '^@([A-Za-z0-9_]+)', 1)) END", "handle", "@")
 LINK_DOMAINS_SQL = _counts_sql(
