@@ -14,8 +14,12 @@ files. Cleaning:
 
 Steps 1-5 filter inside the token array instead of exploding and regrouping,
 so the only shuffle is the merge of copies in step 6, which Spark
-pre-aggregates on the map side. The Python step (7, decoding) runs after the
-merge, once per distinct post, and only on texts that contain '&'.
+pre-aggregates on the map side. Decoding (the one Python step) runs before
+that merge, on the map side and only for texts that contain '&'; the decoded
+text travels with its raw text through ``min``, so the smallest raw copy still
+decides. Keeping Python ahead of the shuffle also keeps the merged rows
+hash-partitioned by ``(id, timestamp)`` for the scoring that follows, which
+then needs no shuffle of its own.
 """
 
 from __future__ import annotations
@@ -98,11 +102,22 @@ def normalise_text(text):
     return T.lowercase(T.strip_symbols(unescape_html(text)))
 
 
+def decoded_or_null(text):
+    """The decoded text when decoding changes it (the text has a '&'), else NULL."""
+    return F.when(F.instr(text, "&") > 0, unescape_html(text))
+
+
 def clean_text(raw: DataFrame, on_duplicate: str = ONE) -> DataFrame:
     """``(_id, timestamp, full_text)``: the cleaned text of each ``(id, timestamp)``."""
-    return (reassemble_text(raw, on_duplicate)
-            .select(F.col("id").alias("_id"), "timestamp",
-                    normalise_text(F.col("full_text")).alias("full_text")))
+    if on_duplicate != ONE:
+        return (reassemble_text(raw, on_duplicate)
+                .select(F.col("id").alias("_id"), "timestamp",
+                        normalise_text(F.col("full_text")).alias("full_text")))
+    rows = joined_survivors(raw).withColumn("decoded", decoded_or_null(F.col("joined")))
+    merged = rows.groupBy("id", "timestamp").agg(F.min(F.struct("joined", "decoded")).alias("m"))
+    text = F.coalesce(F.col("m.decoded"), F.col("m.joined"))
+    return merged.select(F.col("id").alias("_id"), "timestamp",
+                         T.lowercase(T.strip_symbols(text)).alias("full_text"))
 
 
 def project_document(cleaned: DataFrame) -> DataFrame:

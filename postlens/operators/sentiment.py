@@ -36,8 +36,9 @@ from pyspark.sql import functions as F
 
 from postlens.operators.joins import broadcast_if_small
 
-# Exact type for valences: up to 6 integer and 14 fractional digits.
-VALENCE = "decimal(20,14)"
+# Exact type for valences: up to 6 integer and 12 fractional digits, small
+# enough for Spark to keep in a long.
+VALENCE = "decimal(18,12)"
 # Dampening of a booster at distance 1, 2 and 3.
 DISTANCE_SCALES = (Decimal("1"), Decimal("0.95"), Decimal("0.9"))
 # Factor for valences before the first contrast word.
@@ -73,15 +74,20 @@ def _dec(c: Column) -> Column:
 
 def score_texts(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame, keys: list[str],
                 text_col: str = "full_text", keep_text: bool = False,
-                before_contrast: Decimal = BEFORE_CONTRAST) -> DataFrame:
+                before_contrast: Decimal = BEFORE_CONTRAST, partitioned: bool = False) -> DataFrame:
     """Score the text of each row of ``texts`` (unique on ``keys``).
 
     Returns ``keys + [pos, neg, neu, compound]`` (doubles), plus the text column
     when ``keep_text``. The text is carried on each row's first token only, so
-    long texts are not copied once per token.
+    long texts are not copied once per token. Unless ``partitioned`` says the
+    rows are already hash-partitioned on ``keys``, the texts are shuffled by
+    key before they are split into tokens, so the shuffle moves one row per
+    text rather than one per token.
     """
     words = word_table(lexicon, modifiers)
     words = broadcast_if_small(words)
+    if not partitioned:
+        texts = texts.repartition(*keys)
     text = F.col(text_col)
     exploded = texts.select(*keys, text.alias("_text"), F.posexplode_outer(scoring_words(text)).alias("pos", "tok"))
     exploded = exploded.select(
@@ -90,7 +96,8 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame, keys
     rows = exploded.join(words, "tok", "left")
 
     ordered = Window.partitionBy(*keys).orderBy("pos")
-    whole = Window.partitionBy(*keys)
+    # Same partitioning and order, whole frame: Spark evaluates both in one pass.
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     context = [F.min(F.when(F.col("kind") == CONTRAST, F.struct("pos", "weight"))).over(whole).alias("_contrast")]
     for d in range(1, len(DISTANCE_SCALES) + 1):
         context += [F.lag(F.col("v0").isNull(), d).over(ordered).alias(f"_out{d}"),
@@ -154,7 +161,7 @@ def label_of(pos: Column, neg: Column, threshold: float = DEFAULT_THRESHOLD) ->
 
 def label_texts(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame, keys: list[str],
                 text_col: str = "full_text", threshold: float = DEFAULT_THRESHOLD,
-                label_col: str = "target") -> DataFrame:
+                label_col: str = "target", partitioned: bool = False) -> DataFrame:
     """``keys + [text_col, label_col]``: each text with its sentiment label."""
-    scored = score_texts(texts, lexicon, modifiers, keys, text_col, keep_text=True)
+    scored = score_texts(texts, lexicon, modifiers, keys, text_col, keep_text=True, partitioned=partitioned)
     return scored.select(*keys, text_col, label_of(F.col("pos"), F.col("neg"), threshold).alias(label_col))

@@ -13,8 +13,10 @@ STORE_COLUMNS = ("_id", "full_text", "target")
 
 def label_cleaned(cleaned: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
                   threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """``(_id, timestamp, full_text, target)`` for ``clean_text`` rows."""
-    return label_texts(cleaned, lexicon, modifiers, ["_id", "timestamp"], "full_text", threshold)
+    """``(_id, timestamp, full_text, target)`` for ``clean_text`` rows, which are
+    hash-partitioned by ``(_id, timestamp)`` already."""
+    return label_texts(cleaned, lexicon, modifiers, ["_id", "timestamp"], "full_text", threshold,
+                       partitioned=True)
 
 
 def one_row_per_id(labelled: DataFrame) -> DataFrame:
