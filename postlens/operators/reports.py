@@ -9,7 +9,7 @@ hashtag, the topic 'the', an automated account) is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import text as T
@@ -157,3 +157,35 @@ def out_of_lexicon_terms(cleaned: DataFrame, lexicon: DataFrame, modifiers: Data
     unknown = words.join(broadcast_if_small(known), F.col("term") == F.col("token"), "left_anti")
     per_post = unknown.groupBy("term", "_id").agg(F.count(F.lit(1)).alias("_n"))
     return per_post.groupBy("term").agg(F.sum("_n").alias("n_occurrences"), F.count(F.lit(1)).alias("n_posts"))
+
+
+def topic_sentiment_trend(by_topic_day: DataFrame) -> DataFrame:
+    """``(search, day, n_posts, pos_share, prev_day, pos_share_change)``: each topic's
+    daily positive share and its change against the topic's previous day with
+    posts. The window holds one row per topic and day."""
+    previous = Window.partitionBy("search").orderBy("day")
+    share = F.col("n_pos") / F.col("n_posts")
+    rows = by_topic_day.where(F.col("day").isNotNull()).select("search", "day", "n_posts", share.alias("pos_share"))
+    return (rows.withColumn("prev_day", F.lag("day").over(previous))
+            .withColumn("pos_share_change", F.col("pos_share") - F.lag("pos_share").over(previous)))
+
+
+def author_topic_reach(landed: DataFrame) -> DataFrame:
+    """``(user_id, n_topics, n_posts)``: per author of landed posts, the distinct
+    topics their posts were fetched under and their distinct posts."""
+    rows = landed.where(F.col("user.id").isNotNull() & F.col("id").isNotNull()).select(
+        F.col("user.id").alias("user_id"), "search", "id")
+    topics = rows.select("user_id", "search").distinct().groupBy("user_id").agg(F.count(F.lit(1)).alias("n_topics"))
+    posts = rows.select("user_id", "id").distinct().groupBy("user_id").agg(F.count(F.lit(1)).alias("n_posts"))
+    return topics.join(posts, "user_id")
+
+
+def lexicon_coverage_by_day(cleaned: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """``(day, n_words, n_known, coverage)``: per UTC day of creation, the cleaned
+    words longer than one character and the share the lexicon or modifiers know."""
+    known = lexicon.select("token").unionByName(modifiers.select("token")).distinct().withColumn("_known", F.lit(1))
+    words = (cleaned.select(T.utc_date("timestamp").alias("day"), F.explode(F.split("full_text", " ", -1)).alias("w"))
+             .where(F.char_length("w") > 1))
+    tagged = words.join(broadcast_if_small(known), F.col("w") == F.col("token"), "left")
+    return (tagged.groupBy("day").agg(F.count(F.lit(1)).alias("n_words"), F.count("_known").alias("n_known"))
+            .withColumn("coverage", F.col("n_known") / F.col("n_words")))

@@ -9,7 +9,7 @@ from postlens.operators import approx as A
 from postlens.operators import reports as R
 from postlens.operators import store as S
 from postlens.operators.cleaning import clean_text as clean
-from postlens.plans.cleaning import raw_landed, word_lists
+from postlens.plans.cleaning import CLEAN_TEXT_SQL, raw_landed, word_lists
 from postlens.plans.topics import _WS
 
 
@@ -95,6 +95,22 @@ def out_of_lexicon_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.out_of_lexicon_terms(clean(raw_landed(spark, data_dir)), lexicon, modifiers)
 
 
+def topic_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily positive share per topic and its change from the topic's previous day."""
+    return R.topic_sentiment_trend(sentiment_by_topic_day(spark, data_dir))
+
+
+def author_topic_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct topics and posts per author of landed posts."""
+    return R.author_topic_reach(landed(spark, data_dir).select("user", "search", "id"))
+
+
+def lexicon_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of cleaned words per day that the lexicon or modifiers know."""
+    lexicon, modifiers = word_lists(spark, data_dir)
+    return R.lexicon_coverage_by_day(clean(raw_landed(spark, data_dir)), lexicon, modifiers)
+
+
 def approx_distinct_authors_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.distinct_authors_by_topic(landed(spark, data_dir).select("search", "user"))
 
@@ -181,3 +197,15 @@ FROM posts WHERE full_text IS NOT NULL AND full_text <> '' GROUP BY full_text HA
 APPROX_DISTINCT_AUTHORS_BY_TOPIC_SQL = """
 SELECT search, CAST(count(DISTINCT "user".id) AS DOUBLE) AS n_authors_est FROM landed_posts GROUP BY search
 """
+
+AUTHOR_TOPIC_REACH_SQL = """
+SELECT "user".id AS user_id, count(DISTINCT search) AS n_topics, count(DISTINCT id) AS n_posts
+FROM landed_posts WHERE "user".id IS NOT NULL AND id IS NOT NULL GROUP BY "user".id
+"""
+
+LEXICON_COVERAGE_BY_DAY_SQL = f"""
+SELECT day, count(*) AS n_words, count(k.token) AS n_known, count(k.token) / count(*) AS coverage FROM
+  (SELECT CAST("timestamp" AS DATE) AS day, unnest(string_split(full_text, ' ')) AS w FROM ({CLEAN_TEXT_SQL})) c
+  LEFT JOIN (SELECT token FROM lexicon UNION SELECT token FROM modifiers) k ON c.w = k.token
+WHERE length(c.w) > 1 GROUP BY day
+"""

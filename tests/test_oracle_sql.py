@@ -45,6 +45,8 @@ CASES = [
     (reports.landing_stamps, reports.LANDING_STAMPS_SQL),
     (reports.author_activity, reports.AUTHOR_ACTIVITY_SQL),
     (reports.duplicate_texts, reports.DUPLICATE_TEXTS_SQL),
+    (reports.author_topic_reach, reports.AUTHOR_TOPIC_REACH_SQL),
+    (reports.lexicon_coverage_by_day, reports.LEXICON_COVERAGE_BY_DAY_SQL),
     (learning.train_test_split, learning.TRAIN_TEST_SPLIT_SQL),
     (landing.write_post_pages, landing.WRITE_POST_PAGES_SQL),
     (streams.stream_topic_counts, streams.STREAM_TOPIC_COUNTS_SQL),
@@ -63,3 +65,20 @@ def test_job_matches_statement(spark, data_root, folder, job, sql):
         pytest.skip("page landing is covered on odd rows in test_sources")
     data_dir = f"{data_root}/{folder}"
     assert rows_of(job(spark, data_dir)) == sql_rows(duck(data_dir), sql)
+
+
+def test_topic_sentiment_trend_follows_daily_rows(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    daily = sorted((r["search"], r["day"], r["n_posts"], r["n_pos"])
+                   for r in reports.sentiment_by_topic_day(spark, data_dir).collect() if r["day"] is not None)
+    expected, last = [], {}
+    for search, day, n, n_pos in daily:
+        share = n_pos / n
+        prev = last.get(search)
+        expected.append((search, day, n, round(share, 9), prev and prev[0],
+                         None if prev is None else round(share - prev[1], 9)))
+        last[search] = (day, share)
+    got = sorted((r["search"], r["day"], r["n_posts"], round(r["pos_share"], 9), r["prev_day"],
+                  None if r["pos_share_change"] is None else round(r["pos_share_change"], 9))
+                 for r in reports.topic_sentiment_trend(spark, data_dir).collect())
+    assert got == expected
