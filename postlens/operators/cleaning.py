@@ -30,8 +30,6 @@ from pyspark.sql import functions as F
 from postlens.functions import text as T
 from postlens.functions.html import unescape_html
 
-ONE = "one"
-CONCAT = "concat"
 
 
 def drop_retweets(posts: DataFrame, prefix: str = T.RETWEET_PREFIX) -> DataFrame:
@@ -77,24 +75,16 @@ def joined_survivors(raw: DataFrame) -> DataFrame:
             .select("id", "timestamp", F.array_join("tokens", " ").alias("joined")))
 
 
-def reassemble_text(raw: DataFrame, on_duplicate: str = ONE) -> DataFrame:
+def reassemble_text(raw: DataFrame) -> DataFrame:
     """``(id, timestamp, full_text, n_copies)``: one row per ``(id, timestamp)``.
 
-    With ``on_duplicate='one'`` the group's text is its smallest joined text by
-    code point (Spark compares strings by UTF-8 bytes, which orders them by
-    code point). ``'concat'`` joins all copies, sorted, with spaces, as a
-    collect-and-join per group would; it gathers each group into one list, so
-    keep it for small inputs.
+    The group's text is its smallest joined text by code point (Spark compares
+    strings by UTF-8 bytes, which orders them by code point). Copies are never
+    gathered into one list, so a post landed a great many times costs no more
+    than a partial ``min`` per task.
     """
-    rows = joined_survivors(raw)
-    if on_duplicate == ONE:
-        text = F.min("joined")
-    elif on_duplicate == CONCAT:
-        text = F.array_join(F.array_sort(F.collect_list("joined")), " ")
-    else:
-        raise ValueError(f"on_duplicate must be '{ONE}' or '{CONCAT}'")
-    return (rows.groupBy("id", "timestamp")
-            .agg(text.alias("full_text"), F.count(F.lit(1)).alias("n_copies")))
+    return (joined_survivors(raw).groupBy("id", "timestamp")
+            .agg(F.min("joined").alias("full_text"), F.count(F.lit(1)).alias("n_copies")))
 
 
 def normalise_text(text):
@@ -107,12 +97,8 @@ def decoded_or_null(text):
     return F.when(F.instr(text, "&") > 0, unescape_html(text))
 
 
-def clean_text(raw: DataFrame, on_duplicate: str = ONE) -> DataFrame:
+def clean_text(raw: DataFrame) -> DataFrame:
     """``(_id, timestamp, full_text)``: the cleaned text of each ``(id, timestamp)``."""
-    if on_duplicate != ONE:
-        return (reassemble_text(raw, on_duplicate)
-                .select(F.col("id").alias("_id"), "timestamp",
-                        normalise_text(F.col("full_text")).alias("full_text")))
     rows = joined_survivors(raw).withColumn("decoded", decoded_or_null(F.col("joined")))
     merged = rows.groupBy("id", "timestamp").agg(F.min(F.struct("joined", "decoded")).alias("m"))
     text = F.coalesce(F.col("m.decoded"), F.col("m.joined"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.cleaning import ONE, clean_text
+from postlens.operators.cleaning import clean_text
 from postlens.operators.sentiment import DEFAULT_THRESHOLD, label_texts
 
 STORE_COLUMNS = ("_id", "full_text", "target")
@@ -32,12 +32,12 @@ def one_row_per_id(labelled: DataFrame) -> DataFrame:
 
 
 def clean_and_label(raw: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
-                    threshold: float = DEFAULT_THRESHOLD, on_duplicate: str = ONE) -> DataFrame:
+                    threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Raw posts ``(id, created_at, full_text)`` to store rows ``(_id, full_text, target)``.
 
     Repeated raw rows change nothing, and rows with a NULL id give nothing.
     """
-    cleaned = clean_text(raw, on_duplicate)
+    cleaned = clean_text(raw)
     return one_row_per_id(label_cleaned(cleaned, lexicon, modifiers, threshold))
 
 

@@ -44,14 +44,14 @@ def test_bad_date_keeps_post_with_null_time(spark):
     assert got == {(1, None, "hi"), (2, None, "yo")}
 
 
-def test_copies_merge_to_smallest_or_concat(spark):
-    df = spark.createDataFrame([(1, DATE, "a b"), (1, DATE, "a b"), (2, DATE, "zeta"), (2, DATE, "Alpha")], RAW)
+def test_copies_merge_to_smallest(spark):
+    df = spark.createDataFrame([(1, DATE, "a b"), (1, DATE, "a b"), (2, DATE, "zeta"), (2, DATE, "Alpha"),
+                                (3, DATE, "Zebra &amp;"), (3, DATE, "apple")], RAW)
     one = {r["_id"]: r["full_text"] for r in C.clean_text(df).collect()}
-    assert one == {1: "a b", 2: "alpha"}
-    both = {r["_id"]: r["full_text"] for r in C.clean_text(df, on_duplicate=C.CONCAT).collect()}
-    assert both == {1: "a b a b", 2: "alpha zeta"}
+    # The smallest raw copy decides, before decoding and lower-casing.
+    assert one == {1: "a b", 2: "alpha", 3: "zebra "}
     counts = {r["id"]: r["n_copies"] for r in C.reassemble_text(df).collect()}
-    assert counts == {1: 2, 2: 2}
+    assert counts == {1: 2, 2: 2, 3: 2}
 
 
 def test_null_ids_give_nothing(spark):
