@@ -123,4 +123,6 @@ def lead_headline(page: Column | str, container_tag: str = "div",
         return pd.Series([find_lead_headline(p, container_tag, container_class, heading_tag)
                           for p in pages], dtype=object)
 
-    return headlines(col_of(page))
+    # Marked non-deterministic only so that Catalyst evaluates it once per row
+    # instead of copying it into every filter pushed below it.
+    return headlines.asNondeterministic()(col_of(page))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.cleaning import clean_text
+from postlens.operators.joins import broadcast_if_small
 from postlens.operators.sentiment import DEFAULT_THRESHOLD, label_texts
 
 STORE_COLUMNS = ("_id", "full_text", "target")
@@ -47,7 +48,13 @@ def upsert(store: DataFrame, new_rows: DataFrame, key: str = "_id") -> DataFrame
     Stored rows without a new row are kept unchanged; no row is deleted.
     Applying the same new rows twice gives the same store as applying them
     once. ``new_rows`` must be unique on ``key``.
+
+    The new rows are used twice (their keys, then the rows), so they are
+    cached and computed once. When their keys are few enough to broadcast,
+    the store is filtered map-side and never shuffled; otherwise both sides
+    are shuffled on ``key``.
     """
     columns = store.columns
-    kept = store.join(new_rows.select(key), key, "left_anti")
-    return kept.unionByName(new_rows.select(*columns))
+    new_rows = new_rows.select(*columns).cache()
+    kept = store.join(broadcast_if_small(new_rows.select(key)), key, "left_anti")
+    return kept.unionByName(new_rows)
