@@ -49,12 +49,12 @@ def upsert(store: DataFrame, new_rows: DataFrame, key: str = "_id") -> DataFrame
     Applying the same new rows twice gives the same store as applying them
     once. ``new_rows`` must be unique on ``key``.
 
-    The new rows are used twice (their keys, then the rows), so they are
-    cached and computed once. When their keys are few enough to broadcast,
-    the store is filtered map-side and never shuffled; otherwise both sides
-    are shuffled on ``key``.
+    The new rows are used twice (their keys, then the rows); callers that
+    compute them with a costly plan should cache them first. When their keys
+    are few enough to broadcast, the store is filtered map-side and never
+    shuffled; otherwise both sides are shuffled on ``key``.
     """
     columns = store.columns
-    new_rows = new_rows.select(*columns).cache()
+    new_rows = new_rows.select(*columns)
     kept = store.join(broadcast_if_small(new_rows.select(key)), key, "left_anti")
     return kept.unionByName(new_rows)

@@ -171,7 +171,8 @@ def clean_and_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_labelled_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled store after upserting this run's labelled landed posts."""
     lexicon, modifiers = word_lists(spark, data_dir)
-    new_rows = S.clean_and_label(raw_landed(spark, data_dir), lexicon, modifiers)
+    # Cached: the upsert reads the new rows twice (keys, then rows).
+    new_rows = S.clean_and_label(raw_landed(spark, data_dir), lexicon, modifiers).cache()
     stored = tb.read_table(spark, data_dir, tb.LABELLED_POSTS).select(*S.STORE_COLUMNS)
     return S.upsert(stored, new_rows)
 

@@ -67,4 +67,8 @@ def upsert_into_store(spark: SparkSession, root: str, new_rows: DataFrame, key:
     current = read_store(spark, root)
     if current is None:
         current = initial if initial is not None else new_rows.limit(0)
-    return write_version(spark, root, upsert(current, new_rows, key))
+    new_rows = new_rows.cache()
+    try:
+        return write_version(spark, root, upsert(current, new_rows, key))
+    finally:
+        new_rows.unpersist()

@@ -114,8 +114,11 @@ def label_stream(spark: SparkSession, raw: DataFrame, root: str, initial_store:
         current, _, after = state.update(batch, batch_id)
         touched = after.select("id").distinct()
         rows = current.join(touched, "id", "left_semi")
-        new_rows = S.one_row_per_id(_label_reassembled(rows, lexicon, modifiers))
-        store.write(S.upsert(store.read_before(batch_id, initial_store), new_rows), batch_id)
+        new_rows = S.one_row_per_id(_label_reassembled(rows, lexicon, modifiers)).cache()
+        try:
+            store.write(S.upsert(store.read_before(batch_id, initial_store), new_rows), batch_id)
+        finally:
+            new_rows.unpersist()
 
     run(raw.select("id", "created_at", "full_text"), f"{root}/checkpoint", trigger, sink=sink)
     return store.read_latest(initial_store)
