@@ -108,6 +108,8 @@ def topic_sentiment_run(spark: SparkSession, news_pages: DataFrame, posts: DataF
     topics = O.extract_topics(news_pages, site).select("search").where(O.has_text("search")).distinct()
     english = Q.filter_language(posts)
     kept = Q.newest_matches(Q.match_topics(english.select("id", "full_text"), topics), k).select("search", "id")
+    # Kept pairs are at most k per topic and are read twice (ids to label, then the join back).
+    kept = kept.cache()
     raw = english.select("id", "created_at", "full_text").join(kept.select("id").distinct(), "id", "left_semi")
     labelled = S.clean_and_label(raw, lexicon, modifiers).cache()
     V.upsert_into_store(spark, store_root, labelled, initial=initial_store)

@@ -96,6 +96,8 @@ def topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = topic_plans.topics_from_pages(spark, data_dir)
     english = english_posts(spark, data_dir)
     kept = O.newest_matches(O.match_topics(english.select("id", "full_text"), topics)).select("search", "id")
+    # Kept pairs are at most k per topic and are read twice (ids to label, then the join back).
+    kept = kept.cache()
     raw = english.select("id", "created_at", "full_text").join(kept.select("id").distinct(), "id", "left_semi")
     lexicon, modifiers = word_lists(spark, data_dir)
     labelled = S.clean_and_label(raw, lexicon, modifiers)
