@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast. Small reference data
-# (lexicon, modifiers, topics of one snapshot, saved cursors) stays far below it.
+# Largest number of rows a side may have to be broadcast. Small lookup tables
+# (lexicon, modifiers, topics of one snapshot, saved cursors) stay far below it.
 DEFAULT_BROADCAST_ROWS = 200_000
 
 

@@ -86,7 +86,7 @@ def unescape_html_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts(spark, data_dir).select("id", unescape_html(F.col("full_text")).alias("text"))
 
 
-# The corpus holds only these five references; decoding '&amp;' last keeps the
+# The corpus holds only these five character references; decoding '&amp;' last keeps the
 # decoding single ('&amp;lt;' gives '&lt;').
 _UNESCAPE_SQL = ("replace(replace(replace(replace(replace({c}, '&quot;', '\"'), '&#39;', ''''), "
                  "'&lt;', '<'), '&gt;', '>'), '&amp;', '&')")

@@ -13,7 +13,7 @@ file. Outputs are kept exact whatever the batch boundaries:
   with +1/-1 deltas for those keys.
 
 There is no lateness bound: an old post is processed whenever it arrives, so
-state keeps every key. The reference pipeline's 50-second watermark is
+state keeps every key. The original pipeline's 50-second lateness allowance is
 available as ``dedupe_within_watermark`` for streams where dropping late rows
 is acceptable.
 """
