@@ -20,7 +20,11 @@ def build_session(app_name: str = "postlens", master: str | None = None,
     """Build (or get) a session with the settings the jobs assume.
 
     Times are UTC, adaptive execution is on (runtime coalescing and skew-join
-    splitting), and Arrow is used for the few vectorised Python steps.
+    splitting), and Arrow is used for the few vectorised Python steps. On a
+    cluster, set ``shuffle_partitions`` generously (for example input bytes /
+    128 MB): adaptive execution coalesces small shuffle partitions to the
+    advisory size at run time, while a large job keeps partitions small enough
+    to sort and aggregate without spilling.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +34,8 @@ def build_session(app_name: str = "postlens", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "128m",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
     }
