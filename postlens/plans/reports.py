@@ -10,7 +10,7 @@ from postlens.operators import reports as R
 from postlens.operators import store as S
 from postlens.operators.cleaning import clean_text as clean
 from postlens.plans.cleaning import CLEAN_TEXT_SQL, raw_landed, word_lists
-from postlens.plans.topics import _WS
+from postlens.plans.topics import WHITESPACE_CLASS_SQL
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,12 +131,12 @@ def approx_distinct_terms_by_day(spark: SparkSession, data_dir: str) -> DataFram
 
 def _words_sql(table: str, marker: str) -> str:
     return f"""
-SELECT id, unnest(list_filter(regexp_split_to_array(full_text, '[{_WS}]+'), lambda x: x <> '')) AS w
+SELECT id, unnest(list_filter(regexp_split_to_array(full_text, '[{WHITESPACE_CLASS_SQL}]+'), lambda x: x <> '')) AS w
 FROM {table} WHERE full_text IS NOT NULL AND contains(full_text, '{marker}')
 """
 
 
-def _counts_sql(value: str, name: str, marker: str, uses: str = "n_uses", table: str = "posts") -> str:
+def counts_sql(value: str, name: str, marker: str, uses: str = "n_uses", table: str = "posts") -> str:
     return f"""
 SELECT {name}, count(*) AS {uses}, count(DISTINCT id) AS n_posts FROM
   (SELECT id, {value} AS {name} FROM ({_words_sql(table, marker)}))
@@ -144,11 +144,12 @@ WHERE {name} IS NOT NULL AND {name} <> '' GROUP BY {name}
 """
 
 
-_HASHTAG_SQL = r"CASE WHEN starts_with(w, '#') THEN lower(regexp_extract(w, '^#([\p{L}\p{N}_]+)', 1)) END"
-HASHTAG_COUNTS_SQL = _counts_sql(_HASHTAG_SQL, "tag", "#")
-MENTION_COUNTS_SQL = _counts_sql(
+# The tag of a word w, as hashtag_of computes it.
+HASHTAG_OF_WORD_SQL = r"CASE WHEN starts_with(w, '#') THEN lower(regexp_extract(w, '^#([\p{L}\p{N}_]+)', 1)) END"
+HASHTAG_COUNTS_SQL = counts_sql(HASHTAG_OF_WORD_SQL, "tag", "#")
+MENTION_COUNTS_SQL = counts_sql(
     "CASE WHEN starts_with(w, '@') THEN lower(regexp_extract(w, '^@([A-Za-z0-9_]+)', 1)) END", "handle", "@")
-LINK_DOMAINS_SQL = _counts_sql(
+LINK_DOMAINS_SQL = counts_sql(
     "CASE WHEN regexp_matches(lower(w), '^https?://') THEN lower(regexp_extract(w, '^(?i)https?://([^/?#]*)', 1)) END",
     "host", "//", "n_links")
 

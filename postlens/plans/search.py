@@ -11,7 +11,7 @@ from postlens.operators import store as S
 from postlens.operators.topics import latest_topics
 from postlens.plans import topics as topic_plans
 from postlens.plans.cleaning import word_lists
-from postlens.plans.topics import _WS
+from postlens.plans.topics import WHITESPACE_CLASS_SQL
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- DuckDB statements -------------------------------------------------------
 
 _TERMS_SQL = (f"list_distinct(list_filter(regexp_split_to_array(regexp_replace(lower(full_text), "
-              f"'[^a-z0-9{_WS}]', '', 'g'), '[{_WS}]+'), lambda x: x <> ''))")
+              f"'[^a-z0-9{WHITESPACE_CLASS_SQL}]', '', 'g'), '[{WHITESPACE_CLASS_SQL}]+'), lambda x: x <> ''))")
 
 _TOPICS_SQL = f"SELECT DISTINCT search FROM ({topic_plans.VALID_TOPICS_SQL})"
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens import tables as tb
 from postlens.plans.cleaning import word_lists
-from postlens.plans.reports import _HASHTAG_SQL, _counts_sql
+from postlens.plans.reports import HASHTAG_OF_WORD_SQL, counts_sql
 from postlens.session import scratch_path
 from postlens.streaming import jobs as J
 
@@ -85,4 +85,4 @@ WHERE r = 1
 
 STREAM_DEDUP_POSTS_SQL = _DEDUP_SQL
 
-STREAM_HASHTAG_COUNTS_SQL = _counts_sql(_HASHTAG_SQL, "tag", "#", table=f"({_DEDUP_SQL})")
+STREAM_HASHTAG_COUNTS_SQL = counts_sql(HASHTAG_OF_WORD_SQL, "tag", "#", table=f"({_DEDUP_SQL})")

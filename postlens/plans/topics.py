@@ -72,8 +72,8 @@ WHERE stamp IS NOT NULL AND line IS NOT NULL AND json_valid(line) AND json_type(
 """
 
 # Unicode white space, as Java's (?U)\\s defines it.
-_WS = r"\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-_VALID_SQL = f"regexp_matches(search, '[^{_WS}]')"
+WHITESPACE_CLASS_SQL = r"\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+_VALID_SQL = f"regexp_matches(search, '[^{WHITESPACE_CLASS_SQL}]')"
 
 VALID_TOPICS_SQL = f"SELECT file_name, stamp, line_no, search FROM ({READ_TOPICS_SQL}) WHERE {_VALID_SQL}"
 
