@@ -95,3 +95,20 @@ def test_latest_topics_stream_ignores_late_older_snapshot(spark, scratch):
     all_rows = spark.createDataFrame([r for f in files for r in f], schema)
     expected = latest_topics(parse_snapshot_lines(all_rows))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect())) == [(20220701100100, "new")]
+
+
+def test_dedupe_within_watermark_drops_late_copies(spark, scratch):
+    # Made-up posts: (id, seconds since epoch); the restart brings a late post (3).
+    schema = "id BIGINT, ts BIGINT"
+    batches = [[(1, 1000), (1, 1000), (2, 1200)], [(2, 1200), (3, 1100), (4, 1160), (5, 1400), (6, None)]]
+    out = []
+
+    def run_once(i):
+        spark.createDataFrame(batches[i], schema).coalesce(1).write.parquet(f"{scratch}/in/b{i}")
+        stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{scratch}/in")
+                  .select("id", F.timestamp_seconds("ts").alias("timestamp")))
+        J.run(J.dedupe_within_watermark(stream), f"{scratch}/cp", sink=lambda df, b: out.extend(df.collect()))
+
+    run_once(0)
+    run_once(1)
+    assert sorted(r["id"] for r in out) == [1, 2, 4, 5, 6]
