@@ -55,5 +55,5 @@ def document_lengths(spark: SparkSession, path: str, end_id: int, token_bytes: i
     pairs = F.arrays_zip(F.concat(F.array("before"), F.expr("slice(ends, 1, greatest(size(ends) - 1, 0))")).alias("start"),
                          F.col("ends").alias("stop"))
     return (ends.where(F.size("ends") > 0).select("file", F.explode(pairs).alias("x"))
-            .select("file", (F.col("x").getField("0") + 1).alias("first_token"),
-                    (F.col("x").getField("ends") - F.col("x").getField("0") - 1).alias("n_tokens")))
+            .select("file", (F.col("x").getField("start") + 1).alias("first_token"),
+                    (F.col("x").getField("stop") - F.col("x").getField("start") - 1).alias("n_tokens")))
