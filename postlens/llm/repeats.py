@@ -46,36 +46,43 @@ def winnowed(words: Words, anchor: int, window: int) -> np.ndarray:
     return np.unique((np.arange(starts) + at)[inside])
 
 
-def _rows(key: np.ndarray, doc: np.ndarray, start: np.ndarray, settled: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"key": key.view(np.int64), "settled": settled, "doc_id": doc,
-                                       "start": start.astype(np.int32)})
+def _rows(key: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.ndarray, settled: bool) -> Iterator[pa.RecordBatch]:
+    for a in range(0, len(key), 100_000):
+        cut = slice(a, a + 100_000)
+        yield pa.RecordBatch.from_pydict({
+            "key": key[cut].view(np.int64), "settled": np.full(len(key[cut]), settled), "doc_id": doc[cut],
+            "start": start[cut].astype(np.int32), "count": count[cut].astype(np.int32)})
 
 
 def _send(parts: list[tuple[np.ndarray, ...]], all_repeat: bool) -> Iterator[pa.RecordBatch]:
     """Hashed places of one task. One of each hash goes to the hash's task; the others are settled here.
 
-    With all_repeat, a second occurrence settles the first one too; else the earliest stays open.
+    With all_repeat, a second occurrence settles the first one too; else the earliest stays open. Settled places
+    in a row are sent as one.
     """
     key, doc, start = (np.concatenate(x) for x in zip(*parts))
     order = np.lexsort((start, doc, key))
     key, doc, start = key[order], doc[order], start[order]
     first = np.ones(len(key), bool)
     first[1:] = key[1:] != key[:-1]
+    yield from _rows(key[first], doc[first], start[first], np.ones(int(first.sum())), False)
     settled = ~first
-    # Settled places need no particular task: spread them.
-    sent = np.where(first, key, mix(doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + start.astype(np.uint64)))
     if all_repeat:
-        again = np.zeros(len(key), bool)
-        again[:-1] = settled[1:]
-        both = first & again  # seen twice here, and still to be told to the other tasks
-        yield _rows(mix(key[both]), doc[both], start[both], np.ones(int(both.sum()), bool))
-    for a in range(0, len(key), 100_000):
-        cut = slice(a, a + 100_000)
-        yield _rows(sent[cut], doc[cut], start[cut], settled[cut])
-
-
-def _found_again(places: DataFrame, all_repeat: bool) -> DataFrame:
-    """doc_id, starts: places that are settled, or whose hash occurs before them (all_repeat: or after)."""
+        settled[:-1] |= ~first[1:]
+    doc, start = doc[settled], start[settled]
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order]
+    begin = np.ones(len(doc), bool)
+    begin[1:] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)
+    count = np.diff(np.append(np.flatnonzero(begin), len(doc)))
+    doc, start = doc[begin], start[begin]
+    # They need no particular task: spread them.
+    spread = mix(doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + start.astype(np.uint64))
+    yield from _rows(spread, doc, start, count, True)
+
+
+def _found_again(hashed: DataFrame, all_repeat: bool) -> DataFrame:
+    """doc_id, places (start, count): those settled, or whose hash occurs before them (all_repeat: or after)."""
     def run(batches):
         last = None  # the place held back: its successor may have the same hash
         tied = False
@@ -86,7 +93,7 @@ def _found_again(places: DataFrame, all_repeat: bool) -> DataFrame:
                 continue
             if last is not None:
                 x = [np.concatenate([a, b]) for a, b in zip(last, x)]
-            key, settled, doc, start = x
+            key, settled, doc, start, count = x
             same = (key[1:] == key[:-1]) & ~settled[1:] & ~settled[:-1]
             out = settled | np.r_[tied, same]
             if all_repeat:
@@ -95,13 +102,13 @@ def _found_again(places: DataFrame, all_repeat: bool) -> DataFrame:
             tied = bool(same[-1]) if len(same) else tied
             last = [a[end:] for a in x]
             out[end] = False
-            yield pa.RecordBatch.from_pydict({"doc_id": doc[out], "start": start[out]})
+            yield pa.RecordBatch.from_pydict({"doc_id": doc[out], "start": start[out], "count": count[out]})
         if last is not None and (last[1][0] or tied):
-            yield pa.RecordBatch.from_pydict({"doc_id": last[2], "start": last[3]})
+            yield pa.RecordBatch.from_pydict({"doc_id": last[2], "start": last[3], "count": last[4]})
 
-    return (places.repartition("key").sortWithinPartitions("key", "settled", "doc_id", "start")
-            .mapInArrow(run, "doc_id long, start int")
-            .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
+    return (hashed.repartition("key").sortWithinPartitions("key", "settled", "doc_id", "start")
+            .mapInArrow(run, "doc_id long, start int, count int")
+            .groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("places")))
 
 
 def _anchors(docs: DataFrame, window: int) -> DataFrame:
@@ -121,16 +128,16 @@ def _anchors(docs: DataFrame, window: int) -> DataFrame:
         if held:
             yield from _send(held, True)
 
-    return docs.mapInArrow(run, "key long, settled boolean, doc_id long, start int")
+    return docs.mapInArrow(run, "key long, settled boolean, doc_id long, start int, count int")
 
 
 def _marked(words: Words, lists: pa.Array, before: int, after: int, last: int) -> np.ndarray:
-    """Marks word start-before .. start+after around each row's listed starts, within 0 .. n_words-last."""
+    """Marks words start-before .. start+count-1+after around each row's listed places, within 0 .. n_words-last."""
     marks = np.zeros(len(words.hashes) + 1, np.int32)
     rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-    starts = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    starts, count = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in lists.flatten().flatten())
     first, size = words.first[rows], words.counts[rows]
-    low, high = np.maximum(starts - before, 0), np.minimum(starts + after, size - last)
+    low, high = np.maximum(starts - before, 0), np.minimum(starts + count - 1 + after, size - last)
     ok = high >= low
     np.add.at(marks, (first + low)[ok], 1)
     np.add.at(marks, (first + high)[ok] + 1, -1)
@@ -157,7 +164,7 @@ def _windows(placed: DataFrame, window: int) -> DataFrame:
         if held:
             yield from _send(held, False)
 
-    return placed.mapInArrow(run, "key long, settled boolean, doc_id long, start int")
+    return placed.mapInArrow(run, "key long, settled boolean, doc_id long, start int, count int")
 
 
 def _cut(text: pa.Array, lists: pa.Array, window: int) -> Iterator[pa.RecordBatch]:
@@ -195,20 +202,20 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     names = [c for c in docs.columns if c != "repeats"]
     placed = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("doc")).repartition(F.col("doc.doc_id"))
 
-    def with_starts(places: DataFrame, all_repeat: bool) -> DataFrame:
-        found = _found_again(places, all_repeat)
-        return placed.join(found, placed["doc.doc_id"] == found["doc_id"], "left").select("doc", "starts")
+    def with_places(hashed: DataFrame, all_repeat: bool) -> DataFrame:
+        found = _found_again(hashed, all_repeat)
+        return placed.join(found, placed["doc.doc_id"] == found["doc_id"], "left").select("doc", "places")
 
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    near = with_starts(_anchors(texts, window), True)
-    known = with_starts(_windows(near, window), False)
+    near = with_places(_anchors(texts, window), True)
+    known = with_places(_windows(near, window), False)
 
-    def run(text: pa.Array, starts: pa.Array) -> pa.Array:
-        parts = [x.to_struct_array() for x in _cut(text, starts, window)]
+    def run(text: pa.Array, lists: pa.Array) -> pa.Array:
+        parts = [x.to_struct_array() for x in _cut(text, lists, window)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(
             [("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())]))
 
-    cut: Column = F.arrow_udf(run, "text string, n_words long, n_removed long")(F.col("doc.text"), F.col("starts"))
+    cut: Column = F.arrow_udf(run, "text string, n_words long, n_removed long")(F.col("doc.text"), F.col("places"))
     done = known.withColumn("cut", cut)
     return done.select(
         *(F.when(F.col("doc.text").isNotNull(), F.col("cut.text")).alias("text") if c == "text"
