@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 
 from postlens.llm.graph import connected_components, saved
 from postlens.llm.words import _WORD_BASE, Words, _hash_spans, batch_words, mix, window_hashes
+from postlens.session import scratch_path
 
 #: Most shingles kept as "frequent" (8 bytes each). They only order the sets; results don't depend on them.
 FREQUENT = 1 << 19
+#: Bins of a set's outline.
+BINS = 256
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,19 +70,29 @@ def _batch(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in columns.items()})
 
 
-def _members(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles, twin: the smallest id with an equal set."""
+def _outlines(first: np.ndarray, hashes: np.ndarray) -> pa.Array:
+    """How many of each set's shingles fall into each of 256 bins, 255 standing for any higher number."""
+    rows = len(first) - 1
+    bins = np.repeat(np.arange(rows), np.diff(first)) * BINS + (hashes >> np.uint64(56)).astype(np.int64)
+    counts = np.minimum(np.bincount(bins, minlength=rows * BINS), 255).astype(np.uint8)
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(BINS), rows, [None, pa.py_buffer(counts)]).cast(pa.binary())
+
+
+def _members(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, n_shingles, twin: the smallest id with an equal set), (doc_id, n_shingles, outline)."""
     def run(batches):
         for batch in batches:
             for ids, first, hashes in _sets(batch, size):
                 one, two = _fingerprints(first, hashes)
-                yield _batch(doc_id=ids, n_shingles=np.diff(first), one=one, two=two)
+                yield pa.RecordBatch.from_pydict({"doc_id": ids, "n_shingles": np.diff(first), "one": one, "two": two,
+                                                  "outline": _outlines(first, hashes)})
 
-    sets = saved(docs.mapInArrow(run, "doc_id long, n_shingles long, one long, two long"))
+    sets = saved(docs.mapInArrow(run, "doc_id long, n_shingles long, one long, two long, outline binary"))
     key = ["one", "two", "n_shingles"]
     twins = sets.where("n_shingles > 0").groupBy(key).agg(F.min("doc_id").alias("twin"))
-    return saved(sets.join(twins, key, "left")
-                 .select("doc_id", "n_shingles", F.coalesce("twin", "doc_id").alias("twin")))
+    members = sets.drop("outline").join(twins, key, "left").select(
+        "doc_id", "n_shingles", F.coalesce("twin", "doc_id").alias("twin"))
+    return saved(members), sets.select("doc_id", "n_shingles", "outline")
 
 
 def _frequent(docs: DataFrame, size: int, most: int) -> np.ndarray:
@@ -181,8 +194,35 @@ def _can_reach(percent: int, n: str, place: str, other_n: str, other_place: str)
             f" + least({place}, {other_place})) >= {percent} * ({n} + {other_n})")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _alike(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that can still be similar enough: in no bin can they share more than the smaller count."""
+    def run(batches):
+        for batch in batches:
+            n, m = (batch.column(i).to_numpy() for i in (2, 3))
+            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, BINS) for i in (4, 5))
+            low = np.minimum(x, y)
+            most = np.where((low == 255).any(1), np.minimum(n, m), low.sum(1, dtype=np.int64))
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * most >= percent * (n + m)))
+
+    return (pairs.join(outlines.toDF("a", "n", "outline_a"), "a").join(outlines.toDF("b", "m", "outline_b"), "b")
+            .select("a", "b", "n", "m", "outline_a", "outline_b").mapInArrow(run, "a long, b long"))
+
+
+def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, by their whole sets."""
+    spark = docs.sparkSession
+    place = scratch_path(spark, "compared")
+    pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().write.parquet(place)
+
+    def whole(batches):
+        for batch in batches:
+            for ids, first, hashes in _sets(batch, size):
+                yield pa.RecordBatch.from_pydict({"doc_id": ids, "items": pa.array(
+                    [hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())})
+
+    # Read from a file, the list has a known size: Spark sends it to all tasks if it is small, else it shuffles.
+    sets = saved(docs.join(spark.read.parquet(place), "doc_id", "left_semi").mapInArrow(whole, "doc_id long, items binary"))
+
     def run(batches):
         for batch in batches:
             good = np.zeros(batch.num_rows, bool)
@@ -208,23 +248,14 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75,
     does. Columns other than doc_id and text are ignored, and rows with a null doc_id are left out.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    members = _members(docs, shingle_words)
+    members, outlines = _members(docs, shingle_words)
     lists = saved(_shared_lists(_first_shingles(docs, shingle_words, percent,
                                                 _frequent(docs, shingle_words, frequent))))
 
-    def run(batches):
-        for batch in batches:
-            for ids, first, hashes in _sets(batch, shingle_words):
-                yield pa.RecordBatch.from_pydict({"doc_id": ids, "items": pa.array(
-                    [hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())})
-
-    listed = lists.select("doc_id").distinct()
-    sets = saved(docs.join(listed, "doc_id", "left_semi")
-                 .mapInArrow(run, "doc_id long, items binary"))
-
-    near = (lists.where("doc_id != hub").where(_can_reach(percent, "n", "place", "hub_n", "hub_place"))
-            .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
-    links = saved(_links(near, sets, percent))
+    met = (lists.where("doc_id != hub").where(_can_reach(percent, "n", "place", "hub_n", "hub_place"))
+           .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
+    near = saved(_alike(met, outlines, percent))
+    links = saved(_links(near, docs, shingle_words, percent))
     found = connected_components(links)
 
     placed = (lists.select("shingle", "doc_id", "n", "place").join(found, lists["doc_id"] == found["node"], "left")
@@ -236,7 +267,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75,
               .where(_can_reach(percent, "n", "place", "other_n", "other_place"))
               .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
               .distinct().join(near, ["a", "b"], "left_anti"))
-    links = links.union(_links(across, sets, percent))
+    links = links.union(_links(saved(_alike(across, outlines, percent)), docs, shingle_words, percent))
 
     twin = members.select("doc_id", "twin")
     links = (links.join(twin.toDF("a", "twin_a"), "a").join(twin.toDF("b", "twin_b"), "b")
