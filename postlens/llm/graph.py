@@ -1,19 +1,21 @@
-"""Connected components over an edge table, and reliable checkpoints."""
+"""Connected components over an edge table, and tables saved between steps."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.session import checkpoint_root
+from postlens.session import scratch_path
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Compute df once and keep it in the shared checkpoint folder, so that lost executors cost no rerun."""
-    spark: SparkSession = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint()
+    """Compute df once and keep it as a table in the shared checkpoint folder.
+
+    Lost executors then cost no rerun, and Spark knows the table's size when it plans a join.
+    """
+    place = scratch_path(df.sparkSession, "saved")
+    df.write.parquet(place)
+    return df.sparkSession.read.schema(df.schema).parquet(place)
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:

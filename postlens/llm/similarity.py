@@ -154,7 +154,10 @@ def _first_shingles(docs: DataFrame, size: int, percent: int, frequent: np.ndarr
 
 
 def _shared_lists(entries: DataFrame) -> DataFrame:
-    """Entries whose shingle occurs again, each with its list's first entry: hub, hub_n, hub_place."""
+    """Entries whose shingle occurs again, each with its list's first entry: hub, hub_n, hub_place.
+
+    `more` is false where a list has only these two.
+    """
     def run(batches):
         last, hub = None, None  # the entry held back, and its list's first entry
 
@@ -167,10 +170,14 @@ def _shared_lists(entries: DataFrame) -> DataFrame:
             same = x[0, 1:] == x[0, :-1]
             begins = np.r_[True, ~same]
             at = np.flatnonzero(begins)[np.cumsum(begins) - 1]
+            size = np.diff(np.append(np.flatnonzero(begins), len(begins)))
+            more = np.repeat(size != 2, size)
+            more[at == at[-1]] = True  # may go on
             heads = x[1:, at]
             going_on = hub is not None
             if going_on:  # the first list began in an earlier batch
                 heads[:, at == 0] = hub[:, None]
+                more[at == 0] = True
             keep = np.r_[False, same] | np.r_[same, False]
             keep[0] |= going_on
             held = x.shape[1] - 1
@@ -178,13 +185,13 @@ def _shared_lists(entries: DataFrame) -> DataFrame:
             out = keep.copy()
             out[held] = False
             last = x[:, held:]
-            yield _batch(**{k: v[out] for k, v in zip(NAMES, [*x, *heads])})
+            yield _batch(**{k: v[out] for k, v in zip(NAMES, [*x, *heads])}, more=more[out])
         if last is not None and hub is not None:
-            yield _batch(**{k: v for k, v in zip(NAMES, [*last, *hub[:, None]])})
+            yield _batch(**{k: v for k, v in zip(NAMES, [*last, *hub[:, None]])}, more=np.array([True]))
 
     NAMES = ("shingle", "doc_id", "n", "place", "hub", "hub_n", "hub_place")
     return (entries.repartition("shingle").sortWithinPartitions("shingle", "n", "doc_id")
-            .mapInArrow(run, ", ".join(f"{k} long" for k in NAMES)))
+            .mapInArrow(run, ", ".join(f"{k} long" for k in NAMES) + ", more boolean"))
 
 
 def _can_reach(percent: int, n: str, place: str, other_n: str, other_place: str) -> str:
@@ -208,6 +215,17 @@ def _alike(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "n", "m", "outline_a", "outline_b").mapInArrow(run, "a long, b long"))
 
 
+def _packed(hashes: np.ndarray) -> bytes:
+    """The upper 40 bits of each hash: within two sets of 20,000 shingles, two unlike ones are equal once in 2,500 pairs."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def _unpacked(data: pa.Buffer) -> np.ndarray:
+    out = np.zeros((len(data) // 5, 8), np.uint8)
+    out[:, 3:] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return out.view("<u8").ravel()
+
+
 def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, by their whole sets."""
     spark = docs.sparkSession
@@ -218,7 +236,7 @@ def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
         for batch in batches:
             for ids, first, hashes in _sets(batch, size):
                 yield pa.RecordBatch.from_pydict({"doc_id": ids, "items": pa.array(
-                    [hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())})
+                    [_packed(hashes[a:b]) for a, b in zip(first[:-1], first[1:])], pa.binary())})
 
     # Read from a file, the list has a known size: Spark sends it to all tasks if it is small, else it shuffles.
     sets = saved(docs.join(spark.read.parquet(place), "doc_id", "left_semi").mapInArrow(whole, "doc_id long, items binary"))
@@ -227,8 +245,7 @@ def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
         for batch in batches:
             good = np.zeros(batch.num_rows, bool)
             for i, (x, y) in enumerate(zip(batch.column(2), batch.column(3))):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.concatenate([x, y])
+                both = np.concatenate([_unpacked(v.as_buffer()) for v in (x, y)])
                 both.sort(kind="stable")
                 inside = int(np.count_nonzero(both[1:] == both[:-1]))
                 good[i] = 100 * inside >= percent * (len(both) - inside)
@@ -258,7 +275,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75,
     links = saved(_links(near, docs, shingle_words, percent))
     found = connected_components(links)
 
-    placed = (lists.select("shingle", "doc_id", "n", "place").join(found, lists["doc_id"] == found["node"], "left")
+    placed = (lists.where("more").select("shingle", "doc_id", "n", "place").join(found, lists["doc_id"] == found["node"], "left")
               .withColumn("component", F.coalesce("component", "doc_id")).drop("node"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_lists = saved(placed.join(mixed.where("low < high").select("shingle"), "shingle"))
