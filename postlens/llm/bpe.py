@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 #: How texts are split before encoding: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Pieces whose ids a worker remembers.
-REMEMBERED = 500_000
+#: Pieces, and pairs of neighbours, that a worker remembers: about 100 MB.
+REMEMBERED = 250_000
 _NEVER = 1 << 62
 
 
@@ -49,7 +49,7 @@ class BytePairEncoder:
             self.automaton.add_word(entry.decode("latin-1"), i)
         self.automaton.make_automaton()
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self.fitting: dict[tuple[int, int], bool] = {}
+        self.fitting: dict[int, bool] = {}
         self.pieces = _Pieces(self)
 
     def merged(self, data: bytes, parts: int = 1) -> list[bytes]:
@@ -79,7 +79,7 @@ class BytePairEncoder:
 
     def fit(self, left: int, right: int) -> bool:
         """Whether merging leaves these two neighbours as they are. Replays the merges at their border."""
-        key = (left, right)
+        key = left << 32 | right
         known = self.fitting.get(key)
         if known is None:
             a, b = self.border(left, 1), self.border(right, 0)
@@ -98,6 +98,8 @@ class BytePairEncoder:
                     i += 1
                 else:
                     j += 1
+            if len(self.fitting) >= REMEMBERED:
+                self.fitting.clear()
             self.fitting[key] = known
         return known
 

@@ -73,7 +73,7 @@ def _counted(docs: DataFrame, keys: Callable[[Tokens], np.ndarray]) -> DataFrame
             for _, words in batch_words(batch.column(0), lower=True):
                 held.append(keys(Tokens.of(words)))
                 total += len(held[-1])
-                if total > 6_000_000:
+                if total > 3_000_000:
                     yield send()
                     held, total = [], 0
         if held:

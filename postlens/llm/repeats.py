@@ -22,7 +22,7 @@ from postlens.llm.words import Words, batch_words, mix, window_hashes
 #: Words of an anchor.
 ANCHOR_WORDS = 8
 #: Hashes that a task compares at once before it sends them on.
-_HELD = 4_000_000
+_HELD = 2_000_000
 
 
 def winnowed(words: Words, anchor: int, window: int) -> np.ndarray:

@@ -109,7 +109,7 @@ def _frequent(docs: DataFrame, size: int, most: int) -> np.ndarray:
             for _, _, hashes in _sets(batch, size):
                 held.append(hashes)
                 total += len(hashes)
-                if total > 8_000_000:
+                if total > 4_000_000:
                     yield counted()
                     held, total = [], 0
         if held:
