@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 #: How texts are split before encoding: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Pieces, and pairs of neighbours, that a worker remembers: about 100 MB.
-REMEMBERED = 250_000
+#: Pieces, and pairs of neighbours, that a worker remembers: about 50 MB.
+REMEMBERED = 125_000
 _NEVER = 1 << 62
 
 

@@ -25,7 +25,7 @@ from postlens.llm.words import _WORD_BASE, Words, _hash_spans, batch_words, mix,
 from postlens.session import scratch_path
 
 #: Most shingles kept as "frequent" (8 bytes each). They only order the sets; results don't depend on them.
-FREQUENT = 1 << 19
+FREQUENT = 1 << 20
 #: Bins of a set's outline.
 BINS = 256
 
@@ -96,13 +96,13 @@ def _members(docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _frequent(docs: DataFrame, size: int, most: int) -> np.ndarray:
-    """The most frequent shingles, rarest first. Each task sends those that it meets in 3 documents or more."""
+    """The most frequent shingles, rarest first. Each task sends those that it meets in several documents."""
     def run(batches):
         held, total = [], 0
 
         def counted():
             value, n = np.unique(np.concatenate(held), return_counts=True)
-            often = n >= 3
+            often = n >= 2
             return _batch(shingle=value[often].view(np.int64), n=n[often])
 
         for batch in batches:
@@ -216,7 +216,7 @@ def _alike(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
 
 
 def _packed(hashes: np.ndarray) -> bytes:
-    """The upper 40 bits of each hash: within two sets of 20,000 shingles, two unlike ones are equal once in 2,500 pairs."""
+    """The upper 40 bits of each hash: in pairs of sets of 20,000, one pair in 2,500 counts one too many."""
     return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
 
 
@@ -277,8 +277,12 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75,
 
     placed = (lists.where("more").select("shingle", "doc_id", "n", "place").join(found, lists["doc_id"] == found["node"], "left")
               .withColumn("component", F.coalesce("component", "doc_id")).drop("node"))
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_lists = saved(placed.join(mixed.where("low < high").select("shingle"), "shingle"))
+    # Shingles of one shared passage list the same documents: one list of them says it all.
+    mixed = (placed.groupBy("shingle").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("entries"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("one"), F.bit_xor(F.xxhash64(F.lit(1), "doc_id")).alias("two"))
+        .where("low < high").groupBy("entries", "one", "two").agg(F.min("shingle").alias("shingle")))
+    open_lists = saved(placed.join(mixed.select("shingle"), "shingle"))
     other = open_lists.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "component")))
     across = (open_lists.join(other, "shingle").where("component < other_component")
               .where(_can_reach(percent, "n", "place", "other_n", "other_place"))
