@@ -101,9 +101,10 @@ def utc_timestamp_from_digits(digits: Column) -> Column:
     def part(start: int, length: int) -> Column:
         return F.substring(digits, start, length).cast("int")
 
-    return F.call_function(
+    # Second 60 would be read as the next minute.
+    return F.when(part(13, 2) < 60, F.call_function(
         "try_make_timestamp", part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2),
-        part(13, 2).cast("decimal(8,6)"), F.lit("UTC"))
+        part(13, 2).cast("decimal(8,6)"), F.lit("UTC")))
 
 
 def landing_time(file_name: Column | str) -> Column:

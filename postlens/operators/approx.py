@@ -1,6 +1,6 @@
 """Approximate analytics with bounded error.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a relative
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``) with a relative
 standard deviation well inside the allowed error; quantiles use Spark's
 Greenwald-Khanna summary (``percentile_approx``), which returns values taken
 from the data. Both merge per-task sketches, so the work is spread over the
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from postlens.functions import text as T
 
-# HyperLogLog++ relative standard deviation; 1% keeps a 5% bound at 5 sigma.
-DISTINCT_RSD = 0.01
+# log2 of the sketch's buckets: exact for small groups, and a standard error of
+# about 0.7% for large ones, far within a 5% bound.
+SKETCH_BITS = 14
 # percentile_approx accuracy: rank error at most 1 / accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 LAG_QUANTILES = (0.5, 0.9, 0.99)
@@ -25,10 +26,10 @@ TOP_TAGS = 100
 MIN_TAG_SHARE = 0.001
 
 
-def distinct_authors_by_topic(landed: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_authors_by_topic(landed: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """``(search, n_authors_est)``: estimated distinct non-NULL authors per topic."""
     return landed.groupBy("search").agg(
-        F.approx_count_distinct(F.col("user.id"), rsd).cast("double").alias("n_authors_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("user.id"), F.lit(sketch_bits))).cast("double").alias("n_authors_est"))
 
 
 def top_hashtags(tag_counts: DataFrame, k: int = TOP_TAGS, min_share: float = MIN_TAG_SHARE) -> DataFrame:
@@ -54,8 +55,8 @@ def lag_quantiles(lags: DataFrame, quantiles=LAG_QUANTILES, accuracy: int = QUAN
     return values.select(F.inline(pairs)).select("q", F.col("lag_seconds").cast("bigint"))
 
 
-def distinct_terms_by_day(cleaned: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_terms_by_day(cleaned: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """``(day, n_terms_est)``: estimated distinct non-empty words of cleaned text per UTC day."""
     words = (cleaned.select(T.utc_date("timestamp").alias("day"), F.explode(F.split("full_text", " ", -1)).alias("w"))
              .where(F.col("w") != ""))
-    return words.groupBy("day").agg(F.approx_count_distinct("w", rsd).cast("double").alias("n_terms_est"))
+    return words.groupBy("day").agg(F.hll_sketch_estimate(F.hll_sketch_agg("w", F.lit(sketch_bits))).cast("double").alias("n_terms_est"))

@@ -1,25 +1,18 @@
-"""Join helpers.
-
-A side is broadcast only after its size has been checked against a bound;
-beyond the bound the join is left to the planner, which shuffles both sides
-(and, with adaptive execution, splits skewed partitions).
-"""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast. Small lookup tables
-# (lexicon, modifiers, topics of one snapshot, saved cursors) stay far below it.
-DEFAULT_BROADCAST_ROWS = 200_000
+from postlens.session import scratch_path
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+def with_known_size(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept as a table in the shared scratch folder.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large.
+    Its file size is then known when a join is planned: Spark broadcasts it
+    below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides above.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    path = scratch_path(df.sparkSession, "join-side")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

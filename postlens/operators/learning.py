@@ -30,7 +30,6 @@ MAX_ITER = 100
 TRAIN = "train"
 TEST = "test"
 # The fields of an MLlib vector as it is stored.
-VECTOR_FIELDS = "type TINYINT, size INT, indices ARRAY<INT>, values ARRAY<DOUBLE>"
 
 
 def split_hash(key: Column, seed: int = SEED) -> Column:
@@ -76,7 +75,7 @@ def hashed_terms(rows: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame
     """
     stages = feature_stages(num_features)
     tf = stages[1].transform(stages[0].transform(rows.where(F.col("full_text").isNotNull())))
-    fields = F.from_json(F.to_json(F.struct(F.col("tf").alias("v"))), f"v STRUCT<{VECTOR_FIELDS}>")["v"]
+    fields = F.unwrap_udt("tf")
     entries = F.arrays_zip(fields["indices"].alias("bucket"), fields["values"].alias("tf"))
     return tf.select("_id", F.inline(entries)).select("_id", F.col("bucket").cast("int"), F.col("tf").cast("double"))
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import text as T
-from postlens.operators.joins import broadcast_if_small
 
 
 def _word_counts(posts: DataFrame, extract, name: str, marker: str, uses: str = "n_uses") -> DataFrame:
@@ -154,7 +153,7 @@ def out_of_lexicon_terms(cleaned: DataFrame, lexicon: DataFrame, modifiers: Data
     known = lexicon.select("token").unionByName(modifiers.select("token")).distinct()
     words = (cleaned.select("_id", F.explode(F.split("full_text", " ", -1)).alias("term"))
              .where(F.char_length("term") > 1))
-    unknown = words.join(broadcast_if_small(known), F.col("term") == F.col("token"), "left_anti")
+    unknown = words.join(F.broadcast(known), F.col("term") == F.col("token"), "left_anti")
     per_post = unknown.groupBy("term", "_id").agg(F.count(F.lit(1)).alias("_n"))
     return per_post.groupBy("term").agg(F.sum("_n").alias("n_occurrences"), F.count(F.lit(1)).alias("n_posts"))
 
@@ -186,6 +185,45 @@ def lexicon_coverage_by_day(cleaned: DataFrame, lexicon: DataFrame, modifiers: D
     known = lexicon.select("token").unionByName(modifiers.select("token")).distinct().withColumn("_known", F.lit(1))
     words = (cleaned.select(T.utc_date("timestamp").alias("day"), F.explode(F.split("full_text", " ", -1)).alias("w"))
              .where(F.char_length("w") > 1))
-    tagged = words.join(broadcast_if_small(known), F.col("w") == F.col("token"), "left")
+    tagged = words.join(F.broadcast(known), F.col("w") == F.col("token"), "left")
     return (tagged.groupBy("day").agg(F.count(F.lit(1)).alias("n_words"), F.count("_known").alias("n_known"))
             .withColumn("coverage", F.col("n_known") / F.col("n_words")))
+
+
+def store_staleness(store: DataFrame, landed: DataFrame, fresh: DataFrame) -> DataFrame:
+    """``(age_days, n_ids, n_same, n_changed, n_dropped)`` of stored ids that also landed.
+
+    ``fresh`` holds each landed id's cleaned text, no row when cleaning drops it. Ages are full days
+    between an id's time (its bits above 22, in milliseconds) and that of the newest landed id.
+    """
+    newest = landed.select(F.max(F.shiftright("id", 22))).scalar()
+    age = F.floor((newest - F.shiftright("_id", 22)) / F.lit(86_400_000)).cast("bigint")
+    ids = landed.where(F.col("id").isNotNull()).select(F.col("id").alias("_id")).distinct()
+    texts = fresh.select("_id", F.struct("full_text").alias("fresh"))
+    both = (store.select("_id", F.col("full_text").alias("stored")).join(ids, "_id", "left_semi")
+            .join(texts, "_id", "left").withColumn("age_days", age))
+    same = F.col("fresh").isNotNull() & F.col("fresh.full_text").eqNullSafe(F.col("stored"))
+    return both.groupBy("age_days").agg(
+        F.count("*").alias("n_ids"), F.count_if(same).alias("n_same"),
+        F.count_if(F.col("fresh").isNotNull() & ~same).alias("n_changed"),
+        F.count_if(F.col("fresh").isNull()).alias("n_dropped"))
+
+
+def topic_overlap(topics: DataFrame, matches: DataFrame) -> DataFrame:
+    """``(stamp, topic_a, topic_b, n_shared, n_a, n_b)``: pairs of one snapshot's topics that share posts.
+
+    ``topics`` has ``stamp, search``; ``matches`` has ``search, id``. Only topics that stood in one
+    snapshot are paired, so a post that matches many topics gives few pairs.
+    """
+    listed = topics.select("stamp", "search").distinct()
+    pairs = (listed.select("stamp", F.col("search").alias("topic_a"))
+             .join(listed.select("stamp", F.col("search").alias("topic_b")), "stamp").where("topic_a < topic_b"))
+    found = matches.select("search", "id").distinct()
+    shared = (pairs.select("topic_a", "topic_b").distinct()
+              .join(found.select(F.col("search").alias("topic_a"), "id"), "topic_a")
+              .join(found.select(F.col("search").alias("topic_b"), "id"), ["topic_b", "id"])
+              .groupBy("topic_a", "topic_b").agg(F.count("*").alias("n_shared")))
+    sizes = found.groupBy("search").agg(F.count("*").alias("n"))
+    return (pairs.join(shared, ["topic_a", "topic_b"])
+            .join(sizes.toDF("topic_a", "n_a"), "topic_a").join(sizes.toDF("topic_b", "n_b"), "topic_b")
+            .select("stamp", "topic_a", "topic_b", "n_shared", "n_a", "n_b"))

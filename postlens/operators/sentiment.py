@@ -34,7 +34,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.operators.joins import broadcast_if_small
 
 # Exact type for valences: up to 6 integer and 12 fractional digits, small
 # enough for Spark to keep in a long.
@@ -85,7 +84,7 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame, keys
     text rather than one per token.
     """
     words = word_table(lexicon, modifiers)
-    words = broadcast_if_small(words)
+    words = F.broadcast(words)  # a fixed list of a few hundred words
     if not partitioned:
         texts = texts.repartition(*keys)
     text = F.col(text_col)

@@ -10,6 +10,8 @@ from postlens.operators import reports as R
 from postlens.operators import store as S
 from postlens.operators.cleaning import clean_text as clean
 from postlens.plans.cleaning import CLEAN_TEXT_SQL, raw_landed, word_lists
+from postlens.plans import search as search_plans
+from postlens.plans import topics as topic_plans
 from postlens.plans.topics import WHITESPACE_CLASS_SQL
 
 
@@ -111,6 +113,18 @@ def lexicon_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.lexicon_coverage_by_day(clean(raw_landed(spark, data_dir)), lexicon, modifiers)
 
 
+def store_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored texts against a fresh cleaning of their landed copies, by age of the id in days."""
+    lexicon, modifiers = word_lists(spark, data_dir)
+    fresh = S.clean_and_label(raw_landed(spark, data_dir), lexicon, modifiers).select("_id", "full_text")
+    return R.store_staleness(tb.read_table(spark, data_dir, tb.LABELLED_POSTS), landed(spark, data_dir).select("id"), fresh)
+
+
+def topic_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of topics of one snapshot that match the same English posts."""
+    return R.topic_overlap(topic_plans.valid_topics(spark, data_dir), search_plans.english_matches(spark, data_dir))
+
+
 def approx_distinct_authors_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.distinct_authors_by_topic(landed(spark, data_dir).select("search", "user"))
 

@@ -20,12 +20,15 @@ from postlens.streaming import jobs as J
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """A file stream over one table of the folder, with the table's schema.
 
-    The stream watches the folder and takes the files named like the table, so
-    further files of the table dropped into the folder are picked up too.
+    The table may be one file or a folder of part files; parts added to the
+    folder later are picked up too.
     """
-    schema = spark.read.parquet(tb.table_path(data_dir, name)).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir))
+    path = tb.table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    # As a pattern that only the table's own path matches, a single file is
+    # accepted like a folder.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
 def label_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,11 +161,15 @@ def topic_counts_stream(spark: SparkSession, landed: DataFrame, root: str, trigg
     """
     rows = VersionedTable(spark, f"{root}/rows", "search STRING, n_rows BIGINT")
     posts = VersionedTable(spark, f"{root}/posts", "search STRING, n_posts BIGINT")
-    run(landed.groupBy("search").agg(F.count(F.lit(1)).alias("n_rows")), f"{root}/checkpoint-rows", trigger,
-        "complete", sink=lambda df, b: rows.write(df, b))
+    # Both run side by side, so a trigger that never ends holds up neither.
+    both = [run(landed.groupBy("search").agg(F.count(F.lit(1)).alias("n_rows")), f"{root}/checkpoint-rows", trigger,
+                "complete", sink=lambda df, b: rows.write(df, b), wait=False)]
     distinct_posts = (landed.where(F.col("id").isNotNull()).dropDuplicates(["search", "id"])
                       .groupBy("search").agg(F.count(F.lit(1)).alias("n_posts")))
-    run(distinct_posts, f"{root}/checkpoint-posts", trigger, "complete", sink=lambda df, b: posts.write(df, b))
+    both.append(run(distinct_posts, f"{root}/checkpoint-posts", trigger, "complete",
+                    sink=lambda df, b: posts.write(df, b), wait=False))
+    for query in both:
+        query.awaitTermination()
     return (rows.read_latest().join(posts.read_latest(), "search", "left")
             .select("search", "n_rows", F.coalesce("n_posts", F.lit(0)).alias("n_posts")))
 
