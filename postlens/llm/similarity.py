@@ -8,6 +8,7 @@ Set relations then save work twice. Lists of documents per shingle are cut by po
 into its set to reach the overlap is skipped. And a document's answers follow from those of a document
 very similar to it: each list is first compared with one member only, the links found join documents into
 components, and later only lists that still span several components are compared, across those components.
+The member is the one with the fewest rarer shingles: among altered copies, the closest to their common text.
 Every link between different components is thus tested, while a group of n near copies costs about n tests.
 """
 
@@ -190,15 +191,16 @@ def _shared_lists(entries: DataFrame) -> DataFrame:
             yield _batch(**{k: v for k, v in zip(NAMES, [*last, *hub[:, None]])}, more=np.array([True]))
 
     NAMES = ("shingle", "doc_id", "n", "place", "hub", "hub_n", "hub_place")
-    return (entries.repartition("shingle").sortWithinPartitions("shingle", "n", "doc_id")
+    return (entries.repartition("shingle").sortWithinPartitions("shingle", "place", "doc_id")
             .mapInArrow(run, ", ".join(f"{k} long" for k in NAMES) + ", more boolean"))
 
 
 def _can_reach(percent: int, n: str, place: str, other_n: str, other_place: str) -> str:
-    """Whether sets that meet at these places, and not before, can still be similar enough."""
-    return (f"100 * least({n}, {other_n}) >= {percent} * greatest({n}, {other_n}) and "
-            f"(100 + {percent}) * (least({n} - {place}, {other_n} - {other_place})"
-            f" + least({place}, {other_place})) >= {percent} * ({n} + {other_n})")
+    """Whether sets whose first common shingle stands at these places can be similar enough.
+
+    All that they share then stands there or later. Similar sets pass in the list of that shingle.
+    """
+    return f"(100 + {percent}) * least({n} - {place}, {other_n} - {other_place}) >= {percent} * ({n} + {other_n})"
 
 
 def _alike(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
@@ -255,6 +257,22 @@ def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
             .select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long"))
 
 
+def _across(lists: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that meet in a list and can still be similar enough."""
+    placed = lists.join(found, lists["doc_id"] == found["node"], "left").select(
+        "shingle", "doc_id", "n", "place", F.coalesce("component", "doc_id").alias("component"))
+    # Shingles of one shared passage list the same documents: the first of these lists says it all.
+    mixed = (placed.groupBy("shingle").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("entries"), F.sum("place").alias("places"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("one"), F.bit_xor(F.xxhash64(F.lit(1), "doc_id")).alias("two"))
+        .where("low < high").groupBy("entries", "one", "two").agg(F.min(F.struct("places", "shingle")).alias("list")))
+    spanning = saved(placed.join(mixed.select("list.shingle"), "shingle"))
+    other = spanning.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "component")))
+    return (spanning.join(other, "shingle").where("component < other_component")
+            .where(_can_reach(percent, "n", "place", "other_n", "other_place"))
+            .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct())
+
+
 def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75,
                    frequent: int = FREQUENT) -> DataFrame:
     """Group documents by links: doc_id, n_shingles, component_id (the smallest doc_id reachable).
@@ -273,21 +291,8 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75,
            .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
     near = saved(_alike(met, outlines, percent))
     links = saved(_links(near, docs, shingle_words, percent))
-    found = connected_components(links)
-
-    placed = (lists.where("more").select("shingle", "doc_id", "n", "place").join(found, lists["doc_id"] == found["node"], "left")
-              .withColumn("component", F.coalesce("component", "doc_id")).drop("node"))
-    # Shingles of one shared passage list the same documents: one list of them says it all.
-    mixed = (placed.groupBy("shingle").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("entries"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("one"), F.bit_xor(F.xxhash64(F.lit(1), "doc_id")).alias("two"))
-        .where("low < high").groupBy("entries", "one", "two").agg(F.min("shingle").alias("shingle")))
-    open_lists = saved(placed.join(mixed.select("shingle"), "shingle"))
-    other = open_lists.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "component")))
-    across = (open_lists.join(other, "shingle").where("component < other_component")
-              .where(_can_reach(percent, "n", "place", "other_n", "other_place"))
-              .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
-              .distinct().join(near, ["a", "b"], "left_anti"))
+    across = (_across(lists.where("more").select("shingle", "doc_id", "n", "place"), connected_components(links), percent)
+              .join(near, ["a", "b"], "left_anti"))
     links = links.union(_links(saved(_alike(across, outlines, percent)), docs, shingle_words, percent))
 
     twin = members.select("doc_id", "twin")
