@@ -13,6 +13,8 @@ that a rerun (after a failure, or on the same files) gives the same result.
 * ``train_run``: the store's current version -> model, sample predictions and
   held-out accuracy.
 
+``all_runs`` does the first three and the last in turn.
+
 A scheduler triggers them (every minute in the original deployment, without
 catching up missed runs); ``streaming.jobs.label_stream`` is the streaming
 form of ``label_run``.
@@ -25,6 +27,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens import tables as tb
 from postlens.operators import learning as L
 from postlens.operators import search as Q
 from postlens.operators import store as S
@@ -137,3 +140,20 @@ def train_run(spark: SparkSession, store_root: str, preview: int = 20) -> DataFr
     accuracy = "n/a" if row["accuracy"] is None else f"{row['accuracy']:.2f}"
     print(f"Accuracy: {accuracy}")
     return result
+
+
+def all_runs(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Topics, search, labels and training in turn, with their files under ``root``.
+
+    Tables come from ``data_dir``; its labelled posts start an empty store. Run
+    again over the same ``root``, it lands only posts newer than the cursors.
+    Returns what ``train_run`` does.
+    """
+    def table(name: str) -> DataFrame:
+        return tb.read_table(spark, data_dir, name)
+
+    extract_topics_run(spark, table(tb.NEWS_PAGES), f"{root}/snapshots").unpersist()
+    download_run(spark, f"{root}/snapshots", table(tb.POSTS), f"{root}/cursors", f"{root}/landing").unpersist()
+    label_run(spark, f"{root}/landing", f"{root}/store", table(tb.LEXICON), table(tb.MODIFIERS),
+              initial_store=table(tb.LABELLED_POSTS).select("_id", "full_text", "target"))
+    return train_run(spark, f"{root}/store")

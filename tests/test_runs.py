@@ -39,6 +39,16 @@ def test_headline_download_label_train(spark, sf001, scratch, capsys):
     assert "Accuracy: " in capsys.readouterr().out
 
 
+def test_all_runs_in_turn_and_again(spark, sf001, scratch):
+    newest = spark.createDataFrame([("29991231000000", "the")], "stamp STRING, search STRING")
+    runs.snapshots.write_topics(newest, f"{scratch}/snapshots")
+    first = runs.all_runs(spark, sf001, scratch).first()
+    landed = spark.read.parquet(f"{scratch}/cursors").count()
+    assert first["n_test"] > 0 and landed > 0
+    assert runs.all_runs(spark, sf001, scratch).first() == first  # the cursors leave nothing new to land
+    assert spark.read.parquet(f"{scratch}/cursors").count() == landed
+
+
 def test_topic_sentiment_run_upserts(spark, sf001, scratch):
     def read(name):
         return spark.read.parquet(f"{sf001}/{name}.parquet")
