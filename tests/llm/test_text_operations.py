@@ -53,7 +53,8 @@ def words_of(text):
     return (text or "").encode().split()
 
 
-def test_similar_groups_match_all_pairs(docs, rows):
+def groups_by_all_pairs(rows):
+    """doc_id -> (shingles, smallest linked doc_id), comparing every pair."""
     sets = {}
     for doc_id, text, *_ in rows:
         words = words_of(text.lower() if text and text.isascii() else text)
@@ -70,10 +71,32 @@ def test_similar_groups_match_all_pairs(docs, rows):
         if shared and 100 * shared >= 75 * len(sets[a] | sets[b]):
             x, y = sorted((find(a), find(b)))
             root[y] = x
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity.similar_groups(docs).collect()}
-    assert found == {d: (len(s), find(d)) for d, s in sets.items()}
+    return {d: (len(s), find(d)) for d, s in sets.items()}
+
+
+def test_similar_groups_match_all_pairs(docs, rows):
+    expected = groups_by_all_pairs(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in similarity.similar_groups(docs).collect()} == expected
     kept = {r.doc_id for r in similarity.keep_one_of_each_group(docs).collect()}
-    assert kept == {d for d in sets if find(d) == d}
+    assert kept == {d for d, (_, group) in expected.items() if group == d}
+
+
+def test_copies_that_link_only_through_other_copies(spark):
+    """Copies altered so much that many are near the threshold, to their common text and to each other."""
+    rng = random.Random(11)
+    base = [f"w{rng.randrange(300)}" for _ in range(150)]
+    texts = [list(base) for _ in range(250)]
+    for i, words in enumerate(texts[1:], 1):
+        if i % 5 == 0:  # alters an altered copy further
+            words[:] = texts[rng.randrange(i)]
+        for _ in range(rng.randint(0, 9)):
+            words[rng.randrange(len(words))] = f"w{rng.randrange(300)}"
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    rng.shuffle(rows)
+    expected = groups_by_all_pairs(rows)
+    assert 1 < len({group for _, group in expected.values()}) < 200
+    found = similarity.similar_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected
 
 
 def test_repeats_are_cut_at_every_later_place(docs, rows):
