@@ -58,9 +58,10 @@ def _send(parts: list[tuple[np.ndarray, ...]], all_repeat: bool) -> Iterator[pa.
     """Hashed places of one task. One of each hash goes to the hash's task; the others are settled here.
 
     With all_repeat, a second occurrence settles the first one too; else the earliest stays open. Settled places
-    in a row are sent as one.
+    in a row are sent as one. Empties parts.
     """
     key, doc, start = (np.concatenate(x) for x in zip(*parts))
+    parts.clear()
     order = np.lexsort((start, doc, key))
     key, doc, start = key[order], doc[order], start[order]
     first = np.ones(len(key), bool)

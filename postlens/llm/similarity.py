@@ -102,9 +102,13 @@ def _frequent(docs: DataFrame, size: int, most: int) -> np.ndarray:
         held, total = [], 0
 
         def counted():
-            value, n = np.unique(np.concatenate(held), return_counts=True)
+            values = np.concatenate(held)
+            held.clear()
+            values.sort()
+            begin = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
+            n = np.diff(np.append(begin, len(values)))
             often = n >= 2
-            return _batch(shingle=value[often].view(np.int64), n=n[often])
+            return _batch(shingle=values[begin[often]].view(np.int64), n=n[often])
 
         for batch in batches:
             for _, _, hashes in _sets(batch, size):
@@ -112,8 +116,8 @@ def _frequent(docs: DataFrame, size: int, most: int) -> np.ndarray:
                 total += len(hashes)
                 if total > 4_000_000:
                     yield counted()
-                    held, total = [], 0
-        if held:
+                    total = 0
+        if total:
             yield counted()
 
     top = (docs.mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -252,6 +256,7 @@ def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
                 inside = int(np.count_nonzero(both[1:] == both[:-1]))
                 good[i] = 100 * inside >= percent * (len(both) - inside)
             yield batch.select(["a", "b"]).filter(pa.array(good))
+            pa.default_memory_pool().release_unused()
 
     return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long"))

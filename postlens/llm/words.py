@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 #: Bytes of text hashed at once; a longer text is hashed alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _RNG = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_CODES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -127,6 +127,10 @@ def text_chunks(texts: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) ->
 
 
 def batch_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[tuple[int, Words]]:
-    """The words of a text column, chunk by chunk, with each chunk's first row."""
+    """The words of a text column, chunk by chunk, with each chunk's first row.
+
+    Arrow keeps the memory of earlier batches, often 100 MB in each worker; here it goes back to the machine.
+    """
     for row, data, offsets in text_chunks(texts):
         yield row, words_of(data, offsets, lower)
+    pa.default_memory_pool().release_unused()
