@@ -83,7 +83,9 @@ def parse_created_at(created_at: Column | str) -> Column:
 
 def utc_wall_clock(ts: Column | str) -> Column:
     """The UTC wall-clock time of an instant, whatever the session time zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), col_of(ts).cast("timestamp_ntz"))
+    # Counted from the epoch: a local wall clock shows one hour twice when summer time ends.
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col_of(ts).cast("timestamp")),
+                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -93,7 +95,8 @@ def utc_date(ts: Column | str) -> Column:
 
 def format_stamp(ts: Column | str) -> Column:
     """Name a batch by its UTC time to the second: 'yyyyMMddHHmmss'."""
-    return F.date_format(utc_wall_clock(ts), "yyyyMMddHHmmss")
+    # date_format would pass through the session time zone, where an hour may be missing.
+    return F.translate(F.substring(utc_wall_clock(ts).cast("string"), 1, 19), "- :", "")
 
 
 def utc_timestamp_from_digits(digits: Column) -> Column:
