@@ -1,11 +1,9 @@
 """Main text of web pages, by templates deduced from pages of the same host.
 
-A page's tokens are its containers (div, article, nav ...), each named by its path. Tokens that occur equally
-often in every page of a host have the same occurrence vector and form an equivalence class: the containers that
-one layout prints. A vector is kept as a sum of hashes of (page, count), so hosts of any size are summed up in a
-partial aggregation. Classes found in enough pages are nested by path into the host's template. In each, the
-innermost container that still holds most of the pages' free text is the article's slot; containers with the same
-text on every page are printed by the template and left out, as are menus, adverts and the like.
+A page's containers (div, article, nav ...) are named by their paths. Containers that have the same text on most
+pages of a host are printed by its template. The article is all other text, except menus, adverts and the like:
+its title, lead, lists and tables count, wherever they stand. Counts are summed up in a partial aggregation, so
+hosts may have any size.
 """
 
 from __future__ import annotations
@@ -42,8 +40,8 @@ HEADER_NAMES = frozenset("header masthead banner".split())
 #: Elements that a new one of the same kind closes, unless the second kind lies between.
 CLOSES = {"li": {"ul", "ol", "menu"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
 
-#: Share of the text that the article's slot holds, and share of a host's pages that a class must occur in.
-MOST_TEXT, SUPPORT = 0.6, 0.01
+#: A container with this share of the text is never taken for the template's.
+MOST_TEXT = 0.6
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)([^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>""",
@@ -134,62 +132,46 @@ def host(url: str | None) -> str:
     return found[1].lower() if found else ""
 
 
-def main_text(source: str | None, slots: list[int], printed: list[int]) -> str:
-    """The page's text in the innermost of the given slots that it has.
-
-    A page with none of them is judged by itself. Containers in `printed` are left out.
-    """
+def main_text(source: str | None, printed: list[int]) -> str:
+    """The page's text outside the containers in `printed`."""
     page = parsed(source or "")
-    size, _ = page.inside()
-    known = set(slots)
-    usable = [i for i, path in enumerate(page.paths) if path in known and size[i]]
-    if not usable:
-        usable = [i for i in range(len(size)) if size[i] >= MOST_TEXT * size[0]]
-    slot = page.paths[max(usable, key=lambda i: (page.depths[i], -i))]
-    gone = set(printed) - {slot}
-    taken = [False] * len(size)
-    for i, path in enumerate(page.paths):
-        taken[i] = path == slot or i > 0 and taken[page.parents[i]] and path not in gone
+    gone = set(printed)
+    taken = [True] * len(page.paths)
+    for i, path in enumerate(page.paths[1:], 1):
+        taken[i] = taken[page.parents[i]] and path not in gone
     return " ".join("".join(text for i, text in page.pieces if taken[i]).split())
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """host, slots, printed: where each host's layouts hold articles, and which containers they print themselves."""
+    """host, printed: the containers whose text each host's template prints itself."""
     def run(batches):
         for batch in batches:
-            rows = []
-            for page_id, url, source in zip(*(c.to_pylist() for c in batch.columns)):
+            hosts, pages_found = [], []
+            for url, source in zip(*(c.to_pylist() for c in batch.columns)):
                 page = parsed(source or "")
                 size, check = page.inside()
                 found: dict[int, list[int]] = {}
                 for i, path in enumerate(page.paths):
-                    one = found.setdefault(path, [page.depths[i], 0, 0, 0])
-                    one[1:] = one[1] + 1, one[2] + size[i], (one[3] * 31 + check[i]) & 0xFFFFFFFFFFFF
-                rows += [(host(url), page_id, path, *one, size[0]) for path, one in found.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(x, k.type) for x, k in zip(zip(*rows), KINDS)] if rows else
-                                             [pa.array([], k.type) for k in KINDS], schema=KINDS)
-
-    KINDS = pa.schema([("host", pa.string())] + [(k, pa.int64()) for k in (
-        "page_id", "path", "depth", "times", "size", "text_hash", "page_size")])
-    tokens = pages.select("page_id", "url", "html").mapInArrow(
-        run, "host string, page_id long, path long, depth long, times long, size long, text_hash long, page_size long")
-    # Two sums of 32-bit halves of the hashes can't overflow and tell vectors apart.
-    vector = F.xxhash64("page_id", "times")
-    by_token = tokens.groupBy("host", "path").agg(
-        F.first("depth").alias("depth"), F.count("*").alias("pages"), F.sum("size").alias("size"),
-        F.sum("page_size").alias("page_size"), (F.min("text_hash") == F.max("text_hash")).alias("constant"),
-        F.sum(vector.bitwiseAND(0xFFFFFFFF)).alias("low"), F.sum(F.shiftrightunsigned(vector, 32)).alias("high"))
-    holds_most = F.col("size") >= MOST_TEXT * F.col("page_size")
-    classes = by_token.groupBy("host", "low", "high").agg(
-        F.max("pages").alias("pages"),
-        F.max(F.when(holds_most & (F.col("size") > 0), F.struct("depth", "path"))).getField("path").alias("slot"),
-        F.collect_set(F.when(F.col("constant") & ~holds_most & (F.col("size") > 0) & (F.col("pages") >= 3), F.col("path"))).alias("printed"))
-    total = by_token.where("path = 0").select("host", F.col("pages").alias("host_pages"), F.col("constant").alias("one_text"))
-    valid = classes.join(total, "host").where(F.col("pages") >= SUPPORT * F.col("host_pages"))
+                    one = found.setdefault(path, [0, 0])
+                    one[:] = one[0] + size[i], (one[1] * 31 + check[i]) & 0xFFFFFFFFFFFF
+                hosts.append(host(url))
+                pages_found.append([{"path": path, "size": n, "text_hash": text} for path, (n, text) in found.items()])
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(pages_found, FOUND)], ["host", "found"])
+
+    FOUND = pa.list_(pa.struct([(k, pa.int64()) for k in ("path", "size", "text_hash")]))
+    found = pages.select("url", "html").mapInArrow(
+        run, "host string, found array<struct<path: long, size: long, text_hash: long>>")
+    whole = F.col("found")[0]  # the page itself comes first
+    by_path = (found.select("host", whole["size"].alias("page_size"), F.inline("found"))
+               .groupBy("host", "path").agg(
+                   F.count("*").alias("pages"), F.sum("size").alias("size"), F.sum("page_size").alias("page_size"),
+                   (F.min("text_hash") == F.max("text_hash")).alias("constant")))
+    total = by_path.where("path = 0").select("host", F.col("pages").alias("host_pages"), F.col("constant").alias("one_text"))
     # Where all pages are copies of one, nothing tells the template's text from the article's.
-    return valid.groupBy("host").agg(
-        F.collect_set("slot").alias("slots"),
-        F.flatten(F.collect_list(F.when(~F.col("one_text") & (2 * F.col("pages") >= F.col("host_pages")), F.col("printed")))).alias("printed"))
+    return (by_path.where(F.col("constant") & (F.col("size") > 0) & (F.col("pages") >= 3)
+                          & (F.col("size") < MOST_TEXT * F.col("page_size")))
+            .join(total, "host").where(~F.col("one_text") & (2 * F.col("pages") >= F.col("host_pages")))
+            .groupBy("host").agg(F.collect_list("path").alias("printed")))
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
@@ -202,9 +184,8 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     place = scratch_path(spark, "page-templates")
     templates(pages).write.parquet(place)  # a file's size is known, so Spark sends a small table to all tasks
 
-    def run(source: pa.Array, slots: pa.Array, printed: pa.Array) -> pa.Array:
-        return pa.array([main_text(*x) for x in zip(source.to_pylist(), (s or [] for s in slots.to_pylist()),
-                                                    (p or [] for p in printed.to_pylist()))], pa.string())
+    def run(source: pa.Array, printed: pa.Array) -> pa.Array:
+        return pa.array([main_text(x, p or []) for x, p in zip(source.to_pylist(), printed.to_pylist())], pa.string())
 
     def hosts(urls: pa.Array) -> pa.Array:
         return pa.array([host(u) for u in urls.to_pylist()], pa.string())
@@ -213,4 +194,4 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     placed = (pages.select(F.struct(*(F.col(f"`{c}`") for c in pages.columns)).alias("page"))
               .withColumn("host", F.arrow_udf(hosts, "string")("page.url")))
     return (placed.join(spark.read.parquet(place), "host", "left")
-            .select(*names, F.arrow_udf(run, "string")("page.html", "slots", "printed").alias("main_text")))
+            .select(*names, F.arrow_udf(run, "string")("page.html", "printed").alias("main_text")))

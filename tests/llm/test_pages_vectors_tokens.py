@@ -30,6 +30,20 @@ def test_page_text(spark):
     assert "deep" in {t for _, t in texts[9:]}
 
 
+@pytest.mark.parametrize("body, text", [
+    ("<div class=content><p>{1}</p></div>", "{1}"),
+    ("<ul><li>{1}</li><li>last</li></ul>", "{1} last"),
+    ("<table><tr><td>{1}</td><td>last</td></tr></table>", "{1} last")])
+def test_page_text_keeps_what_stands_beside_the_longest_part(spark, body, text):
+    page = "<nav>Home</nav><article><h1>Title {0}</h1><p>Lead {0}</p>" + body + "<p>End {0}</p></article>"
+    long = [f"{i} " + "many words " * 40 for i in range(5)]
+    rows = [(i, "http://a.example/" if i < 4 else "http://b.example/", page.format(i, long[i])) for i in range(5)]
+    found = pages.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    for r in found:
+        i = r.page_id
+        assert r.main_text == " ".join(f"Title {i} Lead {i} {text.format(i, long[i])} End {i}".split())
+
+
 def test_vectors_match_all_cosines(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((300, 16))
