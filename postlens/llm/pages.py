@@ -1,13 +1,14 @@
 """Main text of web pages, by templates deduced from pages of the same host.
 
 A page's containers (div, article, nav ...) are named by their paths. Containers that have the same text on most
-pages of a host are printed by its template. The article is all other text, except menus, adverts and the like:
+pages of a host are printed by its template; pages with the same text count once. The article is all other text, except menus, adverts and the like:
 its title, lead, lists and tables count, wherever they stand. Counts are summed up in a partial aggregation, so
 hosts may have any size.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html as entities
 import re
 import zlib
@@ -146,7 +147,7 @@ def templates(pages: DataFrame) -> DataFrame:
     """host, printed: the containers whose text each host's template prints itself."""
     def run(batches):
         for batch in batches:
-            hosts, pages_found = [], []
+            hosts, texts, pages_found = [], [], []
             for url, source in zip(*(c.to_pylist() for c in batch.columns)):
                 page = parsed(source or "")
                 size, check = page.inside()
@@ -155,22 +156,26 @@ def templates(pages: DataFrame) -> DataFrame:
                     one = found.setdefault(path, [0, 0])
                     one[:] = one[0] + size[i], (one[1] * 31 + check[i]) & 0xFFFFFFFFFFFF
                 hosts.append(host(url))
+                letters = "".join("".join(text for _, text in page.pieces).split())
+                texts.append(hashlib.blake2b(letters.encode("utf-8", "surrogatepass"), digest_size=16).digest())
                 pages_found.append([{"path": path, "size": n, "text_hash": text} for path, (n, text) in found.items()])
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(pages_found, FOUND)], ["host", "found"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hosts, pa.string()), pa.array(texts, pa.binary()), pa.array(pages_found, FOUND)],
+                ["host", "page_text", "found"])
 
     FOUND = pa.list_(pa.struct([(k, pa.int64()) for k in ("path", "size", "text_hash")]))
     found = pages.select("url", "html").mapInArrow(
-        run, "host string, found array<struct<path: long, size: long, text_hash: long>>")
+        run, "host string, page_text binary, found array<struct<path: long, size: long, text_hash: long>>")
+    found = found.groupBy("host", "page_text").agg(F.min("found").alias("found"))  # one of each page's copies
     whole = F.col("found")[0]  # the page itself comes first
     by_path = (found.select("host", whole["size"].alias("page_size"), F.inline("found"))
                .groupBy("host", "path").agg(
                    F.count("*").alias("pages"), F.sum("size").alias("size"), F.sum("page_size").alias("page_size"),
                    (F.min("text_hash") == F.max("text_hash")).alias("constant")))
-    total = by_path.where("path = 0").select("host", F.col("pages").alias("host_pages"), F.col("constant").alias("one_text"))
-    # Where all pages are copies of one, nothing tells the template's text from the article's.
+    total = by_path.where("path = 0").select("host", F.col("pages").alias("host_pages"))
     return (by_path.where(F.col("constant") & (F.col("size") > 0) & (F.col("pages") >= 3)
                           & (F.col("size") < MOST_TEXT * F.col("page_size")))
-            .join(total, "host").where(~F.col("one_text") & (2 * F.col("pages") >= F.col("host_pages")))
+            .join(total, "host").where(2 * F.col("pages") >= F.col("host_pages"))
             .groupBy("host").agg(F.collect_list("path").alias("printed")))
 
 

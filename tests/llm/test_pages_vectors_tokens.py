@@ -44,6 +44,16 @@ def test_page_text_keeps_what_stands_beside_the_longest_part(spark, body, text):
         assert r.main_text == " ".join(f"Title {i} Lead {i} {text.format(i, long[i])} End {i}".split())
 
 
+def test_copies_of_a_page_do_not_make_its_text_the_templates(spark):
+    page = "<article><h1>Title {0}</h1><p>Some text, number {0}</p>{1}</article><div class=box>Printed</div>"
+    own = "<ul><li>only here</li></ul><blockquote>a quote</blockquote>"
+    rows = [(i, "http://a.example/", page.format(max(i, 5), own if i <= 5 else "")) for i in range(11)]
+    found = pages.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    for r in found:
+        i = max(r.page_id, 5)
+        assert r.main_text == f"Title {i} Some text, number {i}" + " only here a quote" * (i == 5)
+
+
 def test_vectors_match_all_cosines(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((300, 16))
