@@ -6,6 +6,9 @@ Extension: around each such anchor, every 20-word window that holds it is looked
 where one window after another has an earlier copy, they add up to the maximal repeat. Windows are looked
 up by hash, never pair by pair, so a passage in a third of all documents costs one row per occurrence.
 A task first settles what it can by itself and sends each hash once.
+
+Rows of one doc_id are numbered. A place's start carries its row's number in the upper 32 bits. Of equal rows only
+the first is looked up; all windows of the others occur earlier.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.words import Words, batch_words, mix, window_hashes
@@ -51,7 +54,7 @@ def _rows(key: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.ndarray
         cut = slice(a, a + 100_000)
         yield pa.RecordBatch.from_pydict({
             "key": key[cut].view(np.int64), "settled": np.full(len(key[cut]), settled), "doc_id": doc[cut],
-            "start": start[cut].astype(np.int32), "count": count[cut].astype(np.int32)})
+            "start": start[cut], "count": count[cut].astype(np.int32)})
 
 
 def _send(parts: list[tuple[np.ndarray, ...]], all_repeat: bool) -> Iterator[pa.RecordBatch]:
@@ -108,20 +111,21 @@ def _found_again(hashed: DataFrame, all_repeat: bool) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"doc_id": last[2], "start": last[3], "count": last[4]})
 
     return (hashed.repartition("key").sortWithinPartitions("key", "settled", "doc_id", "start")
-            .mapInArrow(run, "doc_id long, start int, count int")
+            .mapInArrow(run, "doc_id long, start long, count int")
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("places")))
 
 
-def _anchors(docs: DataFrame, window: int) -> DataFrame:
+def _anchors(placed: DataFrame, window: int) -> DataFrame:
     def run(batches):
         held, total = [], 0
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for row, words in batch_words(batch.column(1)):
+            ids = batch.column(0).field("doc_id").to_numpy(zero_copy_only=False)
+            upper = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64) << 32
+            for row, words in batch_words(batch.column(0).field("text")):
                 at = winnowed(words, ANCHOR_WORDS, window)
                 rows = words.rows[at]
                 held.append((window_hashes(words.hashes, ANCHOR_WORDS)[at] if len(at) else np.zeros(0, np.uint64),
-                             ids[row + rows], at - words.first[rows]))
+                             ids[row + rows], at - words.first[rows] + upper[row + rows]))
                 total += len(at)
                 if total > _HELD:
                     yield from _send(held, True)
@@ -129,7 +133,7 @@ def _anchors(docs: DataFrame, window: int) -> DataFrame:
         if held:
             yield from _send(held, True)
 
-    return docs.mapInArrow(run, "key long, settled boolean, doc_id long, start int, count int")
+    return placed.select("doc", "number").mapInArrow(run, "key long, settled boolean, doc_id long, start long, count int")
 
 
 def _marked(words: Words, lists: pa.Array, before: int, after: int, last: int) -> np.ndarray:
@@ -137,6 +141,7 @@ def _marked(words: Words, lists: pa.Array, before: int, after: int, last: int) -
     marks = np.zeros(len(words.hashes) + 1, np.int32)
     rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
     starts, count = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in lists.flatten().flatten())
+    starts &= 0xFFFFFFFF
     first, size = words.first[rows], words.counts[rows]
     low, high = np.maximum(starts - before, 0), np.minimum(starts + count - 1 + after, size - last)
     ok = high >= low
@@ -150,14 +155,15 @@ def _windows(placed: DataFrame, window: int) -> DataFrame:
     def run(batches):
         held, total = [], 0
         for batch in batches:
-            batch = batch.filter(batch.column(1).is_valid())
+            batch = batch.filter(batch.column(2).is_valid())
             ids = batch.column(0).field("doc_id").to_numpy(zero_copy_only=False)
+            upper = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64) << 32
             for row, words in batch_words(batch.column(0).field("text")):
-                lists = batch.column(1).slice(row, len(words.first) - 1)
+                lists = batch.column(2).slice(row, len(words.first) - 1)
                 at = np.flatnonzero(_marked(words, lists, window - ANCHOR_WORDS, 0, window))
                 rows = words.rows[at]
                 held.append((window_hashes(words.hashes, window)[at] if len(at) else np.zeros(0, np.uint64),
-                             ids[row + rows], at - words.first[rows]))
+                             ids[row + rows], at - words.first[rows] + upper[row + rows]))
                 total += len(at)
                 if total > _HELD:
                     yield from _send(held, False)
@@ -165,13 +171,13 @@ def _windows(placed: DataFrame, window: int) -> DataFrame:
         if held:
             yield from _send(held, False)
 
-    return placed.mapInArrow(run, "key long, settled boolean, doc_id long, start int, count int")
+    return placed.select("doc", "number", "places").mapInArrow(run, "key long, settled boolean, doc_id long, start long, count int")
 
 
 def _cut(text: pa.Array, lists: pa.Array, window: int) -> Iterator[pa.RecordBatch]:
     for row, words in batch_words(text):
         rows = len(words.first) - 1
-        gone = _marked(words, lists.slice(row, rows), 0, window - 1, 1)
+        gone = _marked(words, lists.slice(row, rows), 0, window - 1, 1) & (words.counts >= window)[words.rows]
         counts = np.zeros(len(gone) + 1, np.int64)
         np.cumsum(gone, out=counts[1:])
         # A word goes with the white space after it, up to the next word or the row's end.
@@ -195,21 +201,28 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """Cut every word that lies in a run of `window` words which also starts earlier in the collection.
 
     Earlier means a smaller doc_id, or the same document and a smaller position; all runs are judged on the
-    input. Returns the input's columns with the text cut, and the struct `repeats` (n_words, n_removed); a
+    input. Rows of one doc_id follow each other in a fixed order of their texts, so the first of equal rows keeps its text. Returns the input's columns with the text cut, and the struct `repeats` (n_words, n_removed); a
     column of that name is replaced. Words keep the white space that follows them, and a text without repeats stays
-    as it is. Null texts stay null, with no words. Rows must have distinct doc_ids; rows with a null doc_id
-    stay unchanged and are compared with nothing.
+    as it is. Null texts stay null, with no words. Rows with a null doc_id stay unchanged and are compared with nothing.
     """
     names = [c for c in docs.columns if c != "repeats"]
-    placed = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("doc")).repartition(F.col("doc.doc_id"))
+    in_order = Window.partitionBy("doc_id").orderBy("text_hash")
+    placed = (docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("doc"), "doc_id",
+                          F.xxhash64("text").alias("text_hash"))
+              .repartition("doc_id")
+              .withColumns({"number": F.row_number().over(in_order),
+                            "again": F.col("doc_id").isNotNull() & F.lag("text_hash").over(in_order).eqNullSafe(F.col("text_hash"))}))
+    firsts = F.col("doc_id").isNotNull() & ~F.col("again")
 
     def with_places(hashed: DataFrame, all_repeat: bool) -> DataFrame:
-        found = _found_again(hashed, all_repeat)
-        return placed.join(found, placed["doc.doc_id"] == found["doc_id"], "left").select("doc", "places")
-
-    texts = docs.where("doc_id is not null").select("doc_id", "text")
-    near = with_places(_anchors(texts, window), True)
-    known = with_places(_windows(near, window), False)
+        found = _found_again(hashed, all_repeat).withColumnRenamed("doc_id", "found_id")
+        own = F.filter("places", lambda x: F.shiftright(x["start"], 32) == F.col("number"))
+        return placed.join(found, placed["doc_id"] == found["found_id"], "left").withColumn("places", own)
+
+    near = with_places(_anchors(placed.where(firsts), window), True)
+    known = with_places(_windows(near.where(firsts), window), False)
+    everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(2**31 - 1).alias("count")))
+    known = known.withColumn("places", F.when(F.col("again"), everything).otherwise(F.col("places")))
 
     def run(text: pa.Array, lists: pa.Array) -> pa.Array:
         parts = [x.to_struct_array() for x in _cut(text, lists, window)]

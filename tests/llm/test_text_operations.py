@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from postlens.llm import language_model, mixing, quality, repeats, rules, similarity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, key string"
@@ -118,6 +119,20 @@ def test_repeats_are_cut_at_every_later_place(docs, rows):
         assert cut or r.text == text
 
 
+def test_the_first_of_repeated_rows_keeps_its_text(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, a), (1, a), (1, a), (2, b), (2, c), (3, "short one"), (3, "short one"), (4, b), (None, a), (None, a)]
+    docs = spark.createDataFrame([(i, t, "s", 0) for i, t in rows], "doc_id long, text string, source string, n_chars long")
+    expected = sorted([(1, a), (1, ""), (1, ""), (2, b), (2, c), (3, "short one"), (3, "short one"), (4, ""), (0, a), (0, a)])
+    for parts in (1, 5):
+        found = repeats.without_repeats(docs.repartition(parts)).collect()
+        assert sorted((r.doc_id or 0, r.text) for r in found) == expected
+    kept = docs.where("doc_id < 4")
+    for stage in (corpus_pipeline.drop_similar, corpus_pipeline.cut_repeats):
+        kept = stage(spark, kept, "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [x for x in expected if 0 < x[0] < 4]
+
+
 def test_unigram_scores_and_probabilities(docs, rows):
     model = language_model.fit(docs.where("doc_id % 3 != 0"))
     counts = Counter()
