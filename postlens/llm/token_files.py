@@ -1,37 +1,71 @@
 """Document lengths in flat token files that have no index, by a scan for the end-of-document id.
 
-Files are read by Spark and cut into blocks; a vectorised search finds the separators of each block. A
-document may span blocks: a prefix scan over one row a block carries the last separator forward.
+Files are listed with their sizes and cut into blocks; tasks read only their blocks, and a vectorised search finds
+the separators of each. A document may span blocks: a prefix scan over one row a block carries the last separator forward.
 """
 
 from __future__ import annotations
 
+import re
+from urllib.parse import quote
+
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Tokens of a block.
-BLOCK_TOKENS = 1 << 20
+#: Tokens of a block, and blocks of a task.
+BLOCK_TOKENS, TASK_BLOCKS = 1 << 20, 32
+
+
+def _opened(name: str) -> tuple[fs.FileSystem, str]:
+    """The store and the path in it of a file as Spark names it."""
+    return fs.FileSystem.from_uri(quote(re.sub("^file:/+", "file:///", name), safe="/:@"))
 
 
 def separators(spark: SparkSession, path: str, end_id: int, token_bytes: int = 2, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """file, block, n_tokens, ends: the places of end_id in each block, counted from the file's start."""
     kind = np.dtype(f"<u{token_bytes}")
 
+    def found(name: str, block: int, data: pa.Buffer | bytes) -> pa.RecordBatch:
+        tokens = np.frombuffer(data, kind)
+        return pa.RecordBatch.from_pydict({
+            "file": [name], "block": [block], "n_tokens": [len(tokens)],
+            "ends": pa.array([np.flatnonzero(tokens == end_id) + block * block_tokens], pa.list_(pa.int64()))})
+
     def run(batches):
         for batch in batches:
-            for name, content in zip(batch.column(0), batch.column(1)):
+            for name, block, n in zip(*(c.to_pylist() for c in batch.columns)):
+                store, place = _opened(name)
+                with store.open_input_file(place) as file:
+                    data = file.read_at(n * token_bytes, block * block_tokens * token_bytes)
+                if len(data) < n * token_bytes:
+                    raise EOFError(f"{name} became shorter while it was read")
+                yield found(name, block, data)
+
+    def run_whole(batches):
+        for batch in batches:
+            for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = content.as_buffer()
-                tokens = np.frombuffer(data, kind, len(data) // token_bytes)
-                for block, a in enumerate(range(0, len(tokens), block_tokens)):
-                    part = tokens[a:a + block_tokens]
-                    yield pa.RecordBatch.from_pydict({
-                        "file": [name.as_py()], "block": [block], "n_tokens": [len(part)],
-                        "ends": pa.array([np.flatnonzero(part == end_id) + a], pa.list_(pa.int64()))})
+                for block in range(-(-(len(data) // token_bytes) // block_tokens)):
+                    start = block * block_tokens * token_bytes
+                    size = min(block_tokens, len(data) // token_bytes - block * block_tokens) * token_bytes
+                    yield found(name, block, data.slice(start, size))
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(run, "file string, block long, n_tokens long, ends array<long>")
+    schema = "file string, block long, n_tokens long, ends array<long>"
+    files = (spark.read.format("binaryFile").load(path)  # without their content
+             .select("path", F.floor(F.col("length") / token_bytes).alias("size")).where("size > 0"))
+    one = files.first()
+    try:
+        _opened(one["path"] if one else "file:/")
+    except (pa.ArrowException, OSError):  # a store that only Spark opens
+        return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(run_whole, schema)
+    numbers = F.sequence(F.lit(0).cast("long"), F.floor((F.col("size") - 1) / block_tokens))
+    blocks = files.select("path", "size", F.explode(numbers).alias("block"))
+    tasks = max(spark.sparkContext.defaultParallelism, -(-blocks.count() // TASK_BLOCKS))
+    return (blocks.select("path", "block", F.least(F.lit(block_tokens), F.col("size") - F.col("block") * block_tokens).alias("n"))
+            .repartition(tasks).mapInArrow(run, schema))
 
 
 def document_lengths(spark: SparkSession, path: str, end_id: int, token_bytes: int = 2,
@@ -40,7 +74,8 @@ def document_lengths(spark: SparkSession, path: str, end_id: int, token_bytes: i
 
     Tokens are unsigned numbers of token_bytes bytes, lowest byte first. What follows a file's last separator is a
     document too, unless it is empty; two separators in a row hold an empty document. Bytes short of a whole
-    token at the end are left out. A file may have 2 GB, the most that Spark reads as one value.
+    token at the end are left out. Files may have any size where pyarrow opens their store;
+    from other stores Spark reads each as one value of at most 2 GB.
     """
     blocks = separators(spark, path, end_id, token_bytes, block_tokens)
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

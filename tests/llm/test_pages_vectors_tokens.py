@@ -4,6 +4,7 @@ import base64
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,28 @@ def test_token_files(spark, tmp_path, block):
     assert got == [("a", 0, 1), ("a", 2, 0), ("a", 3, 2), ("b", 0, 0), ("d", 0, 4), ("d", 5, 1)]
 
 
+def test_token_files_of_a_store_that_only_spark_opens(spark, tmp_path, monkeypatch):
+    (tmp_path / "a").write_bytes(np.array([1, 2, 9] * 5, "<u2").tobytes() + b"x")
+
+    def unknown(name):
+        raise pa.ArrowInvalid(name)
+
+    monkeypatch.setattr(token_files, "_opened", unknown)
+    found = token_files.document_lengths(spark, str(tmp_path), 9, block_tokens=4).collect()
+    assert sorted((r.first_token, r.n_tokens) for r in found) == [(i * 3, 2) for i in range(5)]
+
+
+def test_token_files_are_never_read_whole(spark, tmp_path):
+    (tmp_path / "a b%20.bin").write_bytes(np.array([1, 2, 9] * 50, "<u2").tobytes())
+    limit = "spark.sql.sources.binaryFile.maxLength"  # the largest file that may become one value
+    spark.conf.set(limit, 100)
+    try:
+        found = token_files.document_lengths(spark, str(tmp_path), 9, block_tokens=40).collect()
+    finally:
+        spark.conf.unset(limit)
+    assert sorted((r.first_token, r.n_tokens) for r in found) == [(i * 3, 2) for i in range(50)]
+
+
 def test_bpe_equals_merging_pairs(spark, tmp_path):
     tiktoken = pytest.importorskip("tiktoken")
     # A small made-up vocabulary: all bytes, then merges.
