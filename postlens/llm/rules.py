@@ -1,16 +1,20 @@
 """Quality rules learnt as a decision list over text statistics, in DataFrame functions throughout.
 
-Labelled documents are counted in cells: each statistic is cut at a few quantiles. Sequential covering then
-works on the cell counts alone: it grows a conjunction of thresholds that singles out poor documents, prunes it
-on documents not used for growing, sets aside what it covers, and goes on while rules stay precise.
+Sequential covering grows a conjunction of thresholds that singles out poor documents, prunes it on documents not
+used for growing, and sets aside what it covers. For each condition, the documents still covered are counted anew
+between fine quantiles of their own, so a rare kind of poor documents can be singled out too. If a rule isn't
+precise, the search starts again from another measure, until none is left.
 The rules become one ordered conditional expression.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import log2
+from functools import reduce
+from math import inf, log2, nextafter
+from operator import and_
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +22,8 @@ from postlens.llm.graph import saved
 
 _SPACE = "\\x20\\x09-\\x0D"
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: Quantiles at which each measure is cut: at most 8 ** 6 cells, however many documents there are.
-QUANTILES = (0.01, 0.05, 0.2, 0.5, 0.8, 0.93, 0.98)
+#: Shares at which each measure is cut, finer towards both ends.
+QUANTILES = sorted({i / 64 for i in range(65)} | {x for k in range(7, 17) for x in (2.0**-k, 1 - 2.0**-k)})
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -65,15 +69,15 @@ def _measures() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class Condition:
-    """A measure above (or not above) a threshold, the cut-th of its quantiles."""
+    """A measure above (or not above) a threshold."""
 
     measure: str
-    cut: int
     above: bool
     threshold: float
 
-    def column(self) -> Column:
-        value = _measures()[self.measure]
+    def column(self, value: Column | None = None) -> Column:
+        """The test of a value: that of text_statistics, unless another is given."""
+        value = _measures()[self.measure] if value is None else value
         return value > self.threshold if self.above else value <= self.threshold
 
     def __str__(self) -> str:
@@ -83,53 +87,61 @@ class Condition:
 Rule = tuple[Condition, ...]
 
 
-@dataclass
-class _Cell:
-    bins: tuple[int, ...]  # of each measure: how many of its thresholds the value exceeds
-    grow: tuple[int, int]  # good and poor documents
-    prune: tuple[int, int]
+def _covers(rule: Rule) -> Column:
+    return reduce(and_, (c.column(F.col(c.measure)) for c in rule), F.lit(True))
 
 
-def _covers(rule: Rule, cell: _Cell, names: list[str]) -> bool:
-    return all((cell.bins[names.index(c.measure)] > c.cut) == c.above for c in rule)
-
-
-def _sums(cells: list[_Cell], part: str) -> tuple[int, int]:
-    return sum(getattr(c, part)[0] for c in cells), sum(getattr(c, part)[1] for c in cells)
-
-
-def _grown(cells: list[_Cell], cuts: dict[str, list[float]], most: int) -> Rule:
+def _gains(rows: DataFrame) -> list[tuple[float, Condition]]:
+    """The best threshold of each measure and direction by information gain, the highest gain first."""
+    names = list(_measures())
+    found = rows.agg(*(F.percentile_approx(F.when(F.col("poor") | F.lit(every), F.col(k)), QUANTILES, 100_000).alias(f"{k}_{every}")
+                       for k in names for every in (False, True))).first()
+    cuts = {k: sorted({*(found[f"{k}_False"] or []), *(found[f"{k}_True"] or [])}) for k in names}
+    if not all(cuts.values()):
+        return []
+    # A bin is how many thresholds a value exceeds; Bucketizer's bins begin with their lower bound.
+    bins = [f"bin_{k}" for k in names]
+    binned = Bucketizer(inputCols=names, outputCols=bins, splitsArray=[
+        [-inf, *(nextafter(t, inf) for t in cuts[k]), inf] for k in names]).transform(rows)
+    each = F.array(*(F.struct(F.col(b).alias("bin"), F.col(k).alias("value")) for b, k in zip(bins, names)))
+    counts = (binned.select("poor", F.posexplode(each).alias("measure", "x")).groupBy("measure", "x.bin").agg(
+        F.count_if(~F.col("poor")), F.count_if("poor"), F.min("x.value"), F.max("x.value")).collect())
+    out = []
+    for m, name in enumerate(names):
+        tally = [tuple(r)[2:] for r in sorted(counts) if r[0] == m]
+        good, poor = sum(x[0] for x in tally), sum(x[1] for x in tally)
+        best: dict[bool, tuple[float, Condition]] = {}
+        low = [0, 0]
+        for (g, p, _, last), (_, _, following, _) in zip(tally, tally[1:]):
+            low = [low[0] + g, low[1] + p]
+            middle = last + (following - last) / 2  # between the values seen, so that others fall to the nearer side
+            threshold = middle if middle < following else last
+            for above, (g, p) in ((False, low), (True, (good - low[0], poor - low[1]))):
+                gain = p * (log2(p / (p + g)) - log2(poor / (poor + good))) if p else 0.0
+                if gain > best.get(above, (1e-9,))[0]:
+                    best[above] = gain, Condition(name, above, threshold)
+        out += best.values()
+    return sorted(out, key=lambda x: -x[0])
+
+
+def _grown(rows: DataFrame, start: Condition, most: int) -> Rule:
     """Add the condition of the highest information gain until only poor documents are left."""
-    names, rule = list(cuts), ()
+    rule: Rule = (start,)
     while len(rule) < most:
-        good, poor = _sums(cells, "grow")
-        if not good or not poor:
-            break
-        best, choice = 0.0, None
-        for m, name in enumerate(names):
-            tally = [[0, 0] for _ in range(len(cuts[name]) + 1)]
-            for c in cells:
-                tally[c.bins[m]][0] += c.grow[0]
-                tally[c.bins[m]][1] += c.grow[1]
-            low = [0, 0]
-            for i, threshold in enumerate(cuts[name]):
-                low = [low[0] + tally[i][0], low[1] + tally[i][1]]
-                for above, (g, p) in ((False, low), (True, (good - low[0], poor - low[1]))):
-                    gain = p * (log2(p / (p + g)) - log2(poor / (poor + good))) if p else 0.0
-                    if gain > best:
-                        best, choice = gain, Condition(name, i, above, threshold)
-        if choice is None:
+        gains = _gains(rows.where(_covers(rule)))
+        if not gains:
             break
-        rule += (choice,)
-        cells = [c for c in cells if _covers((choice,), c, names)]
+        rule += (gains[0][1],)
     return rule
 
 
-def _pruned(rule: Rule, cells: list[_Cell], names: list[str]) -> tuple[Rule, float]:
+def _pruned(rule: Rule, rows: DataFrame) -> tuple[Rule, float]:
     """The leading conditions that hold up best on documents set aside, and the share of poor ones there."""
+    parts = range(1, len(rule) + 1)
+    found = rows.agg(*(F.count_if(_covers(rule[:n]) & (F.col("poor") == x)) for n in parts for x in (False, True))).first()
     best = (-1.0, 0, 0.0)
-    for n in range(1, len(rule) + 1):
-        good, poor = _sums([c for c in cells if _covers(rule[:n], c, names)], "prune")
+    for n in parts:
+        good, poor = found[2 * n - 2], found[2 * n - 1]
         if good + poor:
             best = max(best, ((poor - good) / (good + poor + 2), -n, poor / (good + poor)))
     return rule[:-best[1]], best[2]
@@ -142,26 +154,16 @@ def learn_rules(statistics: DataFrame, most_rules: int = 8, most_conditions: int
     """
     measures = _measures()
     table = saved(statistics.where("poor is not null").select(*(v.alias(k) for k, v in measures.items()), "poor", "prune"))
-    found = table.agg(*(F.percentile_approx(k, list(QUANTILES), 10_000).alias(k) for k in measures)).first()
-    cuts = {k: sorted(set(found[k] or [])) for k in measures}
-    if not all(cuts.values()):
-        return []
-    bins = [sum(((F.col(k) > t).cast("int") for t in cuts[k]), F.lit(0)).alias(f"bin_{k}") for k in measures]
-    counts = [F.count_if((F.col("poor") == bool(p)) & (F.col("prune") == bool(q))).alias(f"n{q}{p}")
-              for q in (0, 1) for p in (0, 1)]
-    rows = table.select(*bins, "poor", "prune").groupBy(*(f"bin_{k}" for k in measures)).agg(*counts).collect()
-    n = len(measures)
-    cells = [_Cell(tuple(r[:n]), (r[n], r[n + 1]), (r[n + 2], r[n + 3])) for r in rows]
     rules: list[Rule] = []
     while len(rules) < most_rules:
-        rule = _grown(cells, cuts, most_conditions)
-        if not rule:
-            break
-        rule, share = _pruned(rule, cells, list(cuts))
-        if share < precision:
+        for _, start in _gains(table.where("not prune")):
+            rule, share = _pruned(_grown(table.where("not prune"), start, most_conditions), table.where("prune"))
+            if rule and share >= precision:
+                break
+        else:
             break
         rules.append(rule)
-        cells = [c for c in cells if not _covers(rule, c, list(cuts))]
+        table = table.where(~_covers(rule))
     return rules
 
 

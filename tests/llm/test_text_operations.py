@@ -181,6 +181,18 @@ def test_rules_single_out_marked_documents(spark):
     assert all((r.score >= 0.3) == (r.doc_id % 3 != 0) for r in scores if r.doc_id >= 200)
 
 
+def test_rules_single_out_a_rare_kind(spark):
+    # Made-up counts: one text in 200 is full of signs; one in 20 is poor without any trace in the counts.
+    rng = random.Random(8)
+    rows = [(1000, rng.randint(4000, 6000), rng.randint(1000, 1400) if i % 200 < 1 else rng.randint(0, 900), 50, 9, 0, 0,
+             i % 200 < 1 or rng.random() < 0.05, i // 200 % 4 == 0) for i in range(8000)]
+    table = spark.createDataFrame(rows, "n_words long, word_chars long, n_symbols long, n_capitals long, n_lines long, "
+                                        "n_dup_lines long, n_repeat_words long, poor boolean, prune boolean")
+    kept = table.select("n_symbols", rules.verdict(rules.learn_rules(table)).alias("kept")).collect()
+    assert not any(r.kept for r in kept if r.n_symbols >= 1000)
+    assert sum(not r.kept for r in kept if r.n_symbols < 1000) < 40
+
+
 def test_attention_gradients():
     import numpy as np
     rng = np.random.default_rng(1)
