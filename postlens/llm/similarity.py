@@ -285,8 +285,18 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75,
     Two documents link when 100 * shared >= percent * united distinct shingles. Letters A-Z count as a-z.
     A text with fewer words than a shingle is one shingle; null, empty and blank texts have none and link
     with nothing. Repeated rows come back repeated; a doc_id given to several texts links where one of them
-    does. Columns other than doc_id and text are ignored, and rows with a null doc_id are left out.
+    does. Columns other than doc_id and text are ignored. Rows with a null doc_id link with nothing and have a null
+    component_id.
     """
+    def sizes(batches):
+        for batch in batches:
+            for _, first, _ in _sets(batch, shingle_words):
+                n = np.diff(first)
+                yield pa.RecordBatch.from_pydict({"doc_id": pa.nulls(len(n), pa.int64()), "n_shingles": n,
+                                                  "component_id": pa.nulls(len(n), pa.int64())})
+
+    unnamed = docs.where("doc_id is null").select("doc_id", "text").mapInArrow(
+        sizes, "doc_id long, n_shingles long, component_id long")
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     members, outlines = _members(docs, shingle_words)
     lists = saved(_shared_lists(_first_shingles(docs, shingle_words, percent,
@@ -305,14 +315,15 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75,
              .select(F.col("twin_a").alias("a"), F.col("twin_b").alias("b")))
     groups = connected_components(links)
     return members.join(groups, members["twin"] == groups["node"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "twin").alias("component_id"))
+        "doc_id", "n_shingles", F.coalesce("component", "twin").alias("component_id")).union(unnamed)
 
 
 def keep_one_of_each_group(docs: DataFrame, **options) -> DataFrame:
     """The documents without those that have a similar document, directly or by links, of smaller doc_id.
 
-    Takes the options of similar_groups. Columns stay as they are; repeated rows of one doc_id all stay.
+    Takes the options of similar_groups. Columns stay as they are; repeated rows of one doc_id all stay, and so do
+    rows with a null doc_id.
     """
     groups = similar_groups(docs, **options)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    return docs.join(first, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))

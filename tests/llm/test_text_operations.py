@@ -82,6 +82,14 @@ def test_similar_groups_match_all_pairs(docs, rows):
     assert kept == {d for d, (_, group) in expected.items() if group == d}
 
 
+def test_rows_without_an_id_are_kept(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"), (None, None)], "doc_id long, text string")
+    found = similarity.similar_groups(docs).collect()
+    assert sorted(map(str, map(tuple, found))) == ["(1, 2, 1)", "(2, 2, 1)", "(None, 0, None)", "(None, 2, None)"]
+    kept = similarity.keep_one_of_each_group(docs).collect()
+    assert sorted(map(str, map(tuple, kept))) == ["(1, 'a b c d e f')", "(None, 'a b c d e f')", "(None, None)"]
+
+
 def test_copies_that_link_only_through_other_copies(spark):
     """Copies altered so much that many are near the threshold, to their common text and to each other."""
     rng = random.Random(11)
