@@ -221,17 +221,6 @@ def _alike(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "n", "m", "outline_a", "outline_b").mapInArrow(run, "a long, b long"))
 
 
-def _packed(hashes: np.ndarray) -> bytes:
-    """The upper 40 bits of each hash: in pairs of sets of 20,000, one pair in 2,500 counts one too many."""
-    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
-
-
-def _unpacked(data: pa.Buffer) -> np.ndarray:
-    out = np.zeros((len(data) // 5, 8), np.uint8)
-    out[:, 3:] = np.frombuffer(data, np.uint8).reshape(-1, 5)
-    return out.view("<u8").ravel()
-
-
 def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, by their whole sets."""
     spark = docs.sparkSession
@@ -242,7 +231,7 @@ def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
         for batch in batches:
             for ids, first, hashes in _sets(batch, size):
                 yield pa.RecordBatch.from_pydict({"doc_id": ids, "items": pa.array(
-                    [_packed(hashes[a:b]) for a, b in zip(first[:-1], first[1:])], pa.binary())})
+                    [hashes[a:b].astype("<u8").tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())})
 
     # Read from a file, the list has a known size: Spark sends it to all tasks if it is small, else it shuffles.
     sets = saved(docs.join(spark.read.parquet(place), "doc_id", "left_semi").mapInArrow(whole, "doc_id long, items binary"))
@@ -251,7 +240,7 @@ def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
         for batch in batches:
             good = np.zeros(batch.num_rows, bool)
             for i, (x, y) in enumerate(zip(batch.column(2), batch.column(3))):
-                both = np.concatenate([_unpacked(v.as_buffer()) for v in (x, y)])
+                both = np.concatenate([np.frombuffer(v.as_buffer(), "<u8") for v in (x, y)])
                 both.sort(kind="stable")
                 inside = int(np.count_nonzero(both[1:] == both[:-1]))
                 good[i] = 100 * inside >= percent * (len(both) - inside)

@@ -90,6 +90,13 @@ def test_rows_without_an_id_are_kept(spark):
     assert sorted(map(str, map(tuple, kept))) == ["(1, 'a b c d e f')", "(None, 'a b c d e f')", "(None, None)"]
 
 
+def test_shingles_are_compared_by_their_whole_hashes(spark):
+    # The upper 40 bits of these two shingles' hashes are equal.
+    docs = spark.createDataFrame([(1, "a b c d 1871983"), (2, "a b c d 3899057"), (3, "a b c d 1871983")], "doc_id long, text string")
+    pairs = spark.createDataFrame([(1, 2), (1, 3)], "a long, b long")
+    assert [tuple(r) for r in similarity._links(pairs, docs, 5, 75).collect()] == [(1, 3)]
+
+
 def test_copies_that_link_only_through_other_copies(spark):
     """Copies altered so much that many are near the threshold, to their common text and to each other."""
     rng = random.Random(11)
