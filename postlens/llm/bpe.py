@@ -139,16 +139,24 @@ class BytePairEncoder:
 
 
 class _Pieces(dict):
-    """Packed ids of pieces met before."""
+    """Packed ids of pieces met before.
+
+    When half of what may be remembered is full it becomes the older half; pieces met again are taken over from
+    there, so frequent ones stay.
+    """
 
     def __init__(self, encoder: BytePairEncoder):
         super().__init__()
         self.encoder = encoder
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.encoder.piece_ids(piece.encode()), "<u4").tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = np.array(self.encoder.piece_ids(piece.encode()), "<u4").tobytes()
         if len(piece) <= 64:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
@@ -170,13 +178,14 @@ def _encoder(shared, pattern: str) -> BytePairEncoder:
 def encoded(text: Column, shared, pattern: str = SPLIT_PATTERN) -> Column:
     """Ids of a text column as binary, 4 bytes an id, lowest byte first. Null and empty texts have none.
 
-    shared is a broadcast of read_ranks(). Special tokens' names are ordinary text.
+    shared is a broadcast of read_ranks(). Special tokens' names are ordinary text. The column is declared
+    non-deterministic, though it isn't, so that Spark encodes each text once however often the ids are used.
     """
     def run(texts: pa.Array) -> pa.Array:
         encode = _encoder(shared, pattern).encode
         return pa.array((encode(x.as_py() or "") for x in texts), pa.binary(), size=len(texts))
 
-    return F.arrow_udf(run, "binary")(text)
+    return F.arrow_udf(run, "binary").asNondeterministic()(text)
 
 
 def decoded(ids: Column, shared, pattern: str = SPLIT_PATTERN) -> Column:
