@@ -117,8 +117,9 @@ def _proved(leaves: DataFrame, fanout: int, block_leaves: int) -> DataFrame:
     while fanout ** (levels + 1) <= block_leaves:
         levels += 1
     size = fanout**levels
-    trees = leaves.groupBy("tree").agg(F.floor((F.count(F.lit(1)) + size - 1) / size).alias("n_blocks"))
-    placed = leaves.join(trees, "tree").withColumn("block", F.floor(F.col("place") / size))
+    trees = saved(leaves.groupBy("tree").agg(F.floor((F.count(F.lit(1)) + size - 1) / size).alias("n_blocks")))
+    # Dealt out by block, so that a tree with most of the leaves is spread over tasks.
+    placed = leaves.join(trees, "tree").withColumn("block", F.floor(F.col("place") / size)).repartition("tree", "block")
     lower = saved(_lower_trees(placed, fanout, levels))
     blocks = lower.where(F.col("place") % size == 0).select("tree", "block", "n_blocks", F.col("block_root").alias("root"))
     upper = _exchanged(blocks, fanout).select("tree", "block", "root", "upper")
@@ -149,7 +150,7 @@ def proved(docs: DataFrame, fields: Sequence[str], group: str = "lang", key: str
     found = _proved(leaves, fanout, block_leaves).withColumnRenamed("root", "subroot")
     subroots = saved(found.where("place = 0").select(F.lit(0).alias("top"), (F.col("tree") - 1).alias("place"), _text(F.col("subroot")).alias("leaf")))
     top = _proved(subroots.withColumnRenamed("top", "tree"), fanout, block_leaves)
-    top = top.select((F.col("place") + 1).alias("tree"), "root", F.col("proof").alias("rest"))
+    top = saved(top.select((F.col("place") + 1).alias("tree"), "root", F.col("proof").alias("rest")))
     return (found.join(top, "tree")
             .select(F.col("key").alias(key), "leaf", _text(F.col("subroot")).alias("subroot"), _text(F.col("root")).alias("root"),
                     F.concat("proof", "rest").alias("proof"), *(F.col(f"carried.{name}") for name in carry)))
