@@ -13,10 +13,11 @@ Packs are written by Spark's own committers, so a lost executor leaves no half-w
 
 from __future__ import annotations
 
+import json
 import os
-from array import array
 from collections.abc import Iterator, Sequence
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,65 +30,82 @@ from tokenizers import Tokenizer
 from postlens.llm.graph import saved
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words that a worker remembers with their ids: about 40 MB.
-REMEMBERED = 125_000
+#: A word that stays one word however a tokenizer normalizes it: unaccented and Western European letters.
+PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+#: Where a word and its punctuation may be parted. Special tokens such as <|end|> hold no such place.
+STOP_AFTER_WORD = "([0-9A-Za-z])([.,;:!?]+)"
 #: The dictionary's size in bytes; documents it is trained on, about, and the characters that these have at most.
 DICTIONARY_BYTES, TRAINING_DOCUMENTS, TRAINING_LENGTH = 1 << 15, 1000, 20_000
 #: Documents and compressed bytes after which a pack is closed.
 PACK_DOCUMENTS, PACK_BYTES = 4096, 1 << 20
 #: Bytes of text tokenized at once; a longer text is tokenized alone.
-_CHUNK = 1 << 22
+_CHUNK = 1 << 23
 _PACK = ("dictionary string, first_id long, last_id long, part int, part_start long, n_tokens_total long, "
          "doc_ids array<long>, starts array<int>, n_tokens array<int>, frames binary")
 
 
-class WordTokenizer:
-    """Ids of texts by a tokenizer that never joins words across white space: each different word is encoded once."""
+class TextTokenizer:
+    """Ids of whole texts by the tokenizers library.
+
+    A tokenizer that marks the end of words splits texts at white space, and between a word and the stop after it. For
+    such a one each different word of a batch is encoded once. Words of letters only are encoded many at a time, as
+    the marks tell them apart.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        """Packed ids of different words. Words met before are looked up, in two halves of which the older is dropped."""
-        found = [self.known.get(w) or self.older.get(w) for w in words]
-        new = [i for i, ids in enumerate(found) if ids is None]
-        for i, x in zip(new, self.tokenizer.encode_batch_fast([words[i] for i in new], add_special_tokens=False)):
-            found[i] = array("I", x.ids).tobytes()
-        if len(self.known) + len(words) > REMEMBERED // 2:
-            self.known, self.older = {}, self.known
-        room = REMEMBERED // 2 - len(self.known)
-        self.known.update(zip(words[:room], found[:room]))
-        return found
+        mark = json.loads(definition)["model"].get("end_of_word_suffix")
+        self.ending = None
+        if mark:
+            self.ending = np.zeros(self.tokenizer.get_vocab_size(), bool)
+            self.ending[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(mark)]] = True
+
+    def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of different words, and where each word's begin and how many it has."""
+        plain = pc.match_substring_regex(words, PLAIN_WORD)
+        letters = words.filter(plain).to_pylist()
+        ids, _ = self._each([" ".join(letters[i:i + 100]) for i in range(0, len(letters), 100)])
+        more, counts = self._each(words.filter(pc.invert(plain)).to_pylist())
+        plain = plain.to_numpy(zero_copy_only=False)
+        sizes = np.empty(len(words), np.int64)
+        sizes[plain], sizes[~plain] = np.diff(np.flatnonzero(self.ending[ids]) + 1, prepend=0), counts
+        begin = np.empty(len(words), np.int64)
+        begin[plain] = np.cumsum(sizes[plain]) - sizes[plain]
+        begin[~plain] = np.cumsum(counts) - counts + len(ids)
+        return np.concatenate([ids, more]), begin, sizes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's number of ids. Null is empty."""
-        lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        texts = pc.fill_null(texts, "")
+        if self.ending is None:
+            return self._each(texts.to_pylist())
+        lists = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, STOP_AFTER_WORD, r"\1 \2"))
         words = pc.list_flatten(lists)
         real = pc.greater(pc.binary_length(words), 0)
         rows = pc.list_parent_indices(lists).filter(real).to_numpy(zero_copy_only=False)
         coded = words.filter(real).dictionary_encode()
         codes = coded.indices.to_numpy(zero_copy_only=False)
-        packed = self._ids(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        ids, begin = np.frombuffer(b"".join(packed), "<u4"), np.cumsum(sizes) - sizes
+        ids, begin, sizes = self._words(coded.dictionary)
         size = sizes[codes]
         total = np.cumsum(size)
         at = np.arange(total[-1] if len(total) else 0) + np.repeat(begin[codes] - (total - size), size)
         return ids[at], np.bincount(rows, size, len(texts)).astype(np.int64)
 
 
-_TOKENIZERS: dict[str, WordTokenizer] = {}
+_TOKENIZERS: dict[str, TextTokenizer] = {}
 
 
-def _tokenizer(definition: str) -> WordTokenizer:
+def _tokenizer(definition: str) -> TextTokenizer:
     """One tokenizer for each definition in a worker."""
     key = sha256(definition.encode()).hexdigest()
     if key not in _TOKENIZERS:
         _TOKENIZERS.clear()
-        _TOKENIZERS[key] = WordTokenizer(definition)
+        _TOKENIZERS[key] = TextTokenizer(definition)
     return _TOKENIZERS[key]
 
 
@@ -140,7 +158,7 @@ def write_tokens(docs: DataFrame, path: str, end_id: int, folder: str | None = N
     """Tokenize docs (doc_id, text) and write them to a new store at path.
 
     Every document ends with end_id; null and empty texts consist of it alone. Documents stand in ascending order of
-    doc_id, null first, repeated ids by their compressed bytes.
+    doc_id, null first, repeated ids by a hash of their tokens.
     """
     spark = docs.sparkSession
     definition = read_definition(folder)
@@ -190,7 +208,7 @@ def write_tokens(docs: DataFrame, path: str, end_id: int, folder: str | None = N
             yield closed()
 
     frames = saved(docs.mapInArrow(compress, "doc_id long, n_tokens int, frame binary"))
-    order = ("doc_id", "frame")
+    order = ("doc_id", F.xxhash64("frame"))
     (frames.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
      .mapInArrow(pack, _PACK).write.option("compression", "none").parquet(f"{path}/packs"))
 
