@@ -57,9 +57,11 @@ class TextTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         mark = json.loads(definition)["model"].get("end_of_word_suffix")
         self.ending = None
+        entries = self.tokenizer.get_vocab()
+        self.largest = max(entries.values())
         if mark:
-            self.ending = np.zeros(self.tokenizer.get_vocab_size(), bool)
-            self.ending[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(mark)]] = True
+            self.ending = np.zeros(self.largest + 1, bool)
+            self.ending[[i for token, i in entries.items() if token.endswith(mark)]] = True
 
     def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -162,7 +164,7 @@ def write_tokens(docs: DataFrame, path: str, end_id: int, folder: str | None = N
     """
     spark = docs.sparkSession
     definition = read_definition(folder)
-    largest = max(_tokenizer(definition).tokenizer.get_vocab_size() - 1, end_id)
+    largest = max(_tokenizer(definition).largest, end_id)
     kind = "<u2" if largest < 1 << 16 else "<u4"
     shared = spark.sparkContext.broadcast(definition)
     docs = docs.select("doc_id", "text")
