@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.llm.graph import saved
 from postlens.llm.words import Words, batch_words, mix, window_hashes
 
 #: Words of an anchor.
@@ -197,6 +198,24 @@ def _cut(text: pa.Array, lists: pa.Array, window: int) -> Iterator[pa.RecordBatc
             "n_removed": counts[words.first[1:]] - counts[words.first[:-1]]})
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add to rows (doc, doc_id) a number among those of the same doc_id, and whether an equal row stands before.
+
+    Only rows that share their doc_id are dealt out and sorted for it.
+    """
+    several = saved(rows.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    alone = rows.withColumns({"number": F.lit(1), "again": F.lit(False)})
+    if several.isEmpty():
+        return alone
+    in_order = Window.partitionBy("doc_id").orderBy("text_hash")
+    text_hash = F.xxhash64("doc.text")
+    shared = (rows.join(several, "doc_id", "left_semi").withColumn("text_hash", text_hash)
+              .withColumns({"number": F.row_number().over(in_order),
+                            "again": F.coalesce(F.lag("text_hash").over(in_order) == F.col("text_hash"), F.lit(False))})
+              .drop("text_hash"))
+    return alone.join(several, "doc_id", "left_anti").unionByName(shared)
+
+
 def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """Cut every word that lies in a run of `window` words which also starts earlier in the collection.
 
@@ -206,23 +225,20 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     as it is. Null texts stay null, with no words. Rows with a null doc_id stay unchanged and are compared with nothing.
     """
     names = [c for c in docs.columns if c != "repeats"]
-    in_order = Window.partitionBy("doc_id").orderBy("text_hash")
-    placed = (docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("doc"), "doc_id",
-                          F.xxhash64("text").alias("text_hash"))
-              .repartition("doc_id")
-              .withColumns({"number": F.row_number().over(in_order),
-                            "again": F.col("doc_id").isNotNull() & F.lag("text_hash").over(in_order).eqNullSafe(F.col("text_hash"))}))
-    firsts = F.col("doc_id").isNotNull() & ~F.col("again")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("doc"), "doc_id")
+    placed = _numbered(rows.where("doc_id is not null"))
 
     def with_places(hashed: DataFrame, all_repeat: bool) -> DataFrame:
+        # The join reads the same columns of all rows each time, so Spark deals the texts out once.
         found = _found_again(hashed, all_repeat).withColumnRenamed("doc_id", "found_id")
         own = F.filter("places", lambda x: F.shiftright(x["start"], 32) == F.col("number"))
         return placed.join(found, placed["doc_id"] == found["found_id"], "left").withColumn("places", own)
 
-    near = with_places(_anchors(placed.where(firsts), window), True)
-    known = with_places(_windows(near.where(firsts), window), False)
+    near = with_places(_anchors(placed.where("not again"), window), True)
+    known = with_places(_windows(near.where("not again"), window), False)
     everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(2**31 - 1).alias("count")))
-    known = known.withColumn("places", F.when(F.col("again"), everything).otherwise(F.col("places")))
+    known = known.select("doc", F.when(F.col("again"), everything).otherwise(F.col("places")).alias("places"))
+    known = known.unionByName(rows.where("doc_id is null").select("doc", F.lit(None).alias("places")))
 
     def run(text: pa.Array, lists: pa.Array) -> pa.Array:
         parts = [x.to_struct_array() for x in _cut(text, lists, window)]
