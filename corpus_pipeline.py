@@ -15,29 +15,39 @@ from postlens.tables import read_table
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts. Null and empty texts are scored too; repeated rows score alike."""
     return quality.without_poor(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies.
+
+    Null and empty texts are like no other and stay, and so do rows without a doc_id. Repeated rows of one doc_id share
+    its fate; the next stage cuts all but the first.
+    """
     return similarity.keep_one_of_each_group(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that occur earlier. Their n_chars follows the text."""
-    found = repeats.without_repeats(docs).drop("repeats")
-    return found.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    """Documents without passages that occur earlier. Their n_chars follows the text.
+
+    No row is dropped: null texts stay null, and what repeats as a whole is left with an empty text.
+    """
+    found = repeats.without_repeats(docs, counts=None)
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in training order, as often as their source's weight asks for."""
-    return mixing.mixed(docs)
+    """Documents as often as their source's weight asks for, with their `position` in training.
+
+    Documents without words are never used. The rows are sorted by the last stage, as files don't keep an order.
+    """
+    return mixing.mixed(docs, in_order=False)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, source, token_ids and n_tokens of each document, in the order of the mix."""
-    return bpe.with_tokens(docs).select("doc_id", "source", "token_ids", "n_tokens")
+    """position, doc_id, source, token_ids and n_tokens of each document, in training order."""
+    return bpe.with_tokens(docs.orderBy("position", "doc_id")).select("position", "doc_id", "source", "token_ids", "n_tokens")
 
 
 STAGES = [
@@ -50,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
+    """Apply all stages to the documents of a data folder. Sort the result by position to read it in training order."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         place = scratch_path(spark, name.replace(" ", "-"))
