@@ -66,19 +66,26 @@ def _due(amount: Column) -> Column:
     return F.least(F.lit(1.0), piece["time"] + 2 * rest / (piece["weight"] + root))
 
 
+def word_count(text: Column) -> Column:
+    """The number of words of a text; a null text has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+
+
 def planned(docs: DataFrame, schedules: Sequence[Schedule] = SCHEDULES, share: float = 1.5, most: float = 2.0,
-            seed: int = 0) -> DataFrame:
+            seed: int = 0, size: Column | None = None) -> DataFrame:
     """One row for each row of docs: `doc` (its columns), size, source_size, target, taken and positions.
 
-    Size is the number of words; a null text has none. Sources by name, null last, take the schedules in
+    Size is the number of words of `text` unless another size is given, so that docs may do without their texts, which
+    are otherwise moved along. Sources by name, null last, take the schedules in
     turn. Together their targets are `share` times all words; none exceeds `most` times its source, and what
     is over is shared out by weight again. positions holds a training time for each time that the document is
     used, taken its words counted as often. Documents without words are never used. The choice depends on
-    doc_id and seed only; rows of one doc_id stand together.
+    doc_id and seed only; rows of one doc_id stand together, by a hash of their texts.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+    size = word_count(F.col("text")) if size is None else size
     draw = F.xxhash64(F.lit(seed), "doc_id")
     sized = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), size.alias("size"),
+                        (F.xxhash64("text") if "text" in docs.columns else size).alias("tie"),
                         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"),
                         draw.alias("draw"), F.pmod(draw, F.lit(SLOTS)).alias("slot"))
     slots = (docs.select("source", size.alias("size"), F.pmod(draw, F.lit(SLOTS)).alias("slot"))
@@ -90,7 +97,7 @@ def planned(docs: DataFrame, schedules: Sequence[Schedule] = SCHEDULES, share: f
     slots = (slots.withColumn("slot_start", F.coalesce(F.sum("slot_size").over(before), F.lit(0)))
              .join(sources.select("source_key", "source_size", "weight", "pieces", "target"), "source_key")
              .drop("source", "slot_size"))
-    inside = Window.partitionBy("source_key", "slot").orderBy("draw", "doc.doc_id").rowsBetween(
+    inside = Window.partitionBy("source_key", "slot").orderBy("draw", "doc.doc_id", "tie").rowsBetween(
         Window.unboundedPreceding, -1)
     middle = F.col("slot_start") + F.coalesce(F.sum("size").over(inside), F.lit(0)) + F.col("size") / 2
     # A document is used in each pass in which its middle lies before the target.
@@ -105,10 +112,13 @@ def planned(docs: DataFrame, schedules: Sequence[Schedule] = SCHEDULES, share: f
                     .alias("positions")))
 
 
-def mixed(docs: DataFrame, **options) -> DataFrame:
-    """The documents in training order, each as often as the mix takes it, with the columns of docs.
+def mixed(docs: DataFrame, in_order: bool = True, **options) -> DataFrame:
+    """The documents in training order, each as often as the mix takes it, with the columns of docs and `position`.
 
-    Takes the options of planned.
+    position, from 0 to 1, is the training time at which the document is due; a column of that name is replaced. Rows
+    that are written and read again lose their order: sort them by it, or leave the sorting to that time with
+    in_order=False. Takes the options of planned.
     """
+    docs = docs.drop("position")
     plan = planned(docs, **options).select("doc", F.explode("positions").alias("position"))
-    return plan.orderBy("position", "doc.doc_id").select("doc.*")
+    return (plan.orderBy("position", "doc.doc_id") if in_order else plan).select("doc.*", "position")

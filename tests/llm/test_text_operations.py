@@ -240,7 +240,9 @@ def test_mix_meets_its_targets(docs, rows):
         assert abs(sum(r.taken for r in own) - own[0].target) <= longest
     assert all(r.taken == r["size"] * len(r.positions) and all(0 <= p <= 1 for p in r.positions) for r in plan)
     mix = mixing.mixed(docs)
-    assert mix.columns == docs.columns and mix.count() == sum(len(r.positions) for r in plan)
+    assert mix.columns == [*docs.columns, "position"] and mix.count() == sum(len(r.positions) for r in plan)
+    order = [r.position for r in mix.collect()]
+    assert order == sorted(order) == sorted(p for r in plan for p in r.positions)
 
 
 def test_schedules_move_sources_in_time(spark):
