@@ -39,6 +39,11 @@ def label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                           initial, lexicon, modifiers)
 
 
+def watermarked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(id, timestamp, full_text)``: landed posts passed on once, those over 50 seconds late dropped."""
+    return J.watermarked_posts(spark, table_stream(spark, data_dir, tb.LANDED_POSTS), scratch_path(spark, "watermarked-posts"))
+
+
 def stream_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(search, n_rows, n_posts)`` kept by a stream over the landed posts."""
     landed = table_stream(spark, data_dir, tb.LANDED_POSTS).select("search", "id")

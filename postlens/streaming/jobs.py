@@ -6,31 +6,31 @@ file. Outputs are kept exact whatever the batch boundaries:
 
 * Counts that Spark can maintain itself use native stateful aggregation
   (state in the checkpoint) and ``complete`` output.
-* Results that depend on the smallest copy of a post seen so far keep a
-  keyed state table per micro-batch (``VersionedTable``) updated in
-  ``foreachBatch``: the batch's rows are merged with the previous copy, and
-  only the keys the batch touched are relabelled. Derived counts are updated
-  with +1/-1 deltas for those keys.
+* Results that depend on the smallest copy of a post seen so far keep a log of
+  changes (``ChangeLog``) written in ``foreachBatch``: a batch appends the
+  posts whose text it changed, relabels only these, and adds +1/-1 to counts
+  derived from them. Posts that are merely fetched again cost nothing more.
 
 There is no lateness bound: an old post is processed whenever it arrives, so
-state keeps every key. The original pipeline's 50-second lateness allowance is
-available as ``dedupe_within_watermark`` for streams where dropping late rows
-is acceptable.
+state keeps every key. ``watermarked_posts`` is for streams where posts that
+arrive more than 50 seconds late may be dropped, and keeps less state.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions import text as T
 from postlens.operators import cleaning as C
 from postlens.operators import store as S
+from postlens.operators.joins import with_known_size
 from postlens.operators.reports import hashtag_counts
 from postlens.operators.topics import parse_snapshot_lines
+from postlens.sources.changes import ChangeLog, newest_by, summed_by
 from postlens.sources.versions import VersionedTable
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -38,7 +38,7 @@ EVERY_MINUTE = {"processingTime": "1 minute"}
 LATENESS = "50 seconds"
 
 REASSEMBLED = "id BIGINT, timestamp TIMESTAMP, joined STRING"
-LABELLED_TIMES = "_id BIGINT, timestamp TIMESTAMP, full_text STRING, target INT"
+WATERMARKED = "id BIGINT, timestamp TIMESTAMP, full_text STRING"
 MINUTE_COUNTS = "window_start TIMESTAMP, target INT, n_posts BIGINT"
 STORE = "_id BIGINT, full_text STRING, target INT"
 DEDUP = "id BIGINT, created_at STRING, full_text STRING"
@@ -58,40 +58,46 @@ def run(stream: DataFrame, checkpoint: str, trigger: dict | None = None, output_
     return query
 
 
-def dedupe_within_watermark(posts: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Pass each post id once, dropping copies more than ``lateness`` behind the
-    newest creation time seen (rows need a ``timestamp`` column)."""
-    return posts.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["id"])
+def watermarked_posts(spark: SparkSession, raw: DataFrame, root: str, lateness: str = LATENESS,
+                      trigger: dict | None = None, wait: bool = True) -> DataFrame:
+    """``(id, timestamp, full_text)``: each post and creation time once, dropping those that arrive late.
 
-
-def _keys(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("id").alias("_kid"), F.col("timestamp").alias("_kts"))
-
-
-def _same_key(rows: DataFrame, keys: DataFrame) -> Column:
-    """Equality of ``(id, timestamp)`` with NULL times equal to each other."""
-    return (rows["id"] == keys["_kid"]) & rows["timestamp"].eqNullSafe(keys["_kts"])
+    A post is late when it was created ``lateness`` or more before the newest
+    post of earlier batches. State holds only keys that can still arrive in
+    time. A post without a readable time is never late, so its key is kept for
+    good. Rows without an id give nothing. Spark's file sink and checkpoint
+    make the output exact across restarts.
+    """
+    posts = raw.where(F.col("id").isNotNull()).select("id", T.parse_created_at("created_at").alias("timestamp"), "full_text")
+    once = posts.withWatermark("timestamp", lateness).dropDuplicates(["id", "timestamp"])
+    query = (once.writeStream.format("parquet").option("path", f"{root}/posts")
+             .option("checkpointLocation", f"{root}/checkpoint").trigger(**(trigger or AVAILABLE_NOW)).start())
+    if wait:
+        query.awaitTermination()
+    return spark.read.schema(WATERMARKED).parquet(f"{root}/posts")
 
 
 class ReassembledState:
-    """Keyed state ``(id, timestamp) -> smallest joined text`` of cleaning's
-    steps 1-5, kept per micro-batch."""
+    """Keyed state ``(id, timestamp) -> smallest joined text`` of cleaning's steps 1-5."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, f"{root}/reassembled", REASSEMBLED)
-
-    def update(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Merge a batch of raw posts; returns ``(state, before, after)`` where
-        ``before``/``after`` are the touched keys' rows before and after."""
-        incoming = C.joined_survivors(batch).groupBy("id", "timestamp").agg(F.min("joined").alias("joined"))
-        previous = self.table.read_before(batch_id)
-        keys = _keys(incoming)
-        before = previous.join(keys, _same_key(previous, keys), "left_semi")
-        after = before.unionByName(incoming).groupBy("id", "timestamp").agg(F.min("joined").alias("joined"))
-        kept = previous.join(keys, _same_key(previous, keys), "left_anti")
-        path = self.table.write(kept.unionByName(after), batch_id)
-        state = self.table.spark.read.schema(REASSEMBLED).parquet(path)
-        return state, before, after
+        self.log = ChangeLog(spark, f"{root}/reassembled", REASSEMBLED, lambda rows: rows.groupBy("id", "timestamp").agg(
+            F.min("joined").alias("joined")))
+
+    def update(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Append what a batch of raw posts changes; returns ``(changed, before)``, the changed keys' rows now and then."""
+        incoming = C.joined_survivors(batch).groupBy("id", "timestamp").agg(F.min("joined").alias("joined")).persist()
+        try:
+            known = self.log.read_before(batch_id, incoming, ["id"]).select(
+                F.col("id").alias("_id"), F.col("timestamp").alias("_ts"), F.col("joined").alias("_joined"))
+            same = (F.col("id") == F.col("_id")) & F.col("timestamp").eqNullSafe(F.col("_ts"))
+            new = F.col("_joined").isNull() | (F.col("joined") < F.col("_joined"))
+            changed = self.log.write(incoming.join(known, same, "left").where(new).select("id", "timestamp", "joined"), batch_id)
+        finally:
+            incoming.unpersist()
+        before = self.log.read_before(batch_id, changed, ["id"])
+        keys = changed.select(F.col("id").alias("_id"), F.col("timestamp").alias("_ts"))
+        return changed, before.join(keys, (F.col("id") == F.col("_id")) & F.col("timestamp").eqNullSafe(F.col("_ts")), "left_semi")
 
 
 def _label_reassembled(rows: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
@@ -103,25 +109,20 @@ def label_stream(spark: SparkSession, raw: DataFrame, root: str, initial_store:
                  lexicon: DataFrame, modifiers: DataFrame, trigger: dict | None = None) -> DataFrame:
     """Keep the labelled store current from a stream of raw posts.
 
-    Each micro-batch merges its posts into the reassembled state, relabels the
-    ids it touched from all their copies, and upserts them into a new copy of
-    the store, which starts as ``initial_store``. Returns the final store.
+    Each micro-batch appends the posts whose text it changed, relabels these
+    ids from all their copies, and appends their rows to the store, which
+    starts as ``initial_store``. Returns the final store.
     """
     state = ReassembledState(spark, root)
-    store = VersionedTable(spark, f"{root}/store", STORE)
+    store = ChangeLog(spark, f"{root}/store", STORE, newest_by("_id"), initial_store)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        current, _, after = state.update(batch, batch_id)
-        touched = after.select("id").distinct()
-        rows = current.join(touched, "id", "left_semi")
-        new_rows = S.one_row_per_id(_label_reassembled(rows, lexicon, modifiers)).cache()
-        try:
-            store.write(S.upsert(store.read_before(batch_id, initial_store), new_rows), batch_id)
-        finally:
-            new_rows.unpersist()
+        changed, _ = state.update(batch, batch_id)
+        rows = state.log.read_before(batch_id + 1, changed, ["id"])
+        store.write(S.one_row_per_id(_label_reassembled(rows, lexicon, modifiers)), batch_id)
 
     run(raw.select("id", "created_at", "full_text"), f"{root}/checkpoint", trigger, sink=sink)
-    return store.read_latest(initial_store)
+    return store.read_latest()
 
 
 def sentiment_by_minute_stream(spark: SparkSession, raw: DataFrame, root: str, lexicon: DataFrame,
@@ -133,7 +134,7 @@ def sentiment_by_minute_stream(spark: SparkSession, raw: DataFrame, root: str, l
     Rows without a time are not counted. Returns ``(window_start, target, n_posts)``.
     """
     state = ReassembledState(spark, root)
-    counts = VersionedTable(spark, f"{root}/counts", MINUTE_COUNTS)
+    counts = ChangeLog(spark, f"{root}/counts", MINUTE_COUNTS, summed_by("window_start", "target"))
 
     def per_minute(rows: DataFrame, sign: int) -> DataFrame:
         labelled = _label_reassembled(rows.where(F.col("timestamp").isNotNull()), lexicon, modifiers)
@@ -141,12 +142,9 @@ def sentiment_by_minute_stream(spark: SparkSession, raw: DataFrame, root: str, l
                                F.lit(sign).cast("bigint").alias("n_posts"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _, before, after = state.update(batch, batch_id)
-        delta = per_minute(after, 1).unionByName(per_minute(before, -1))
-        merged = (counts.read_before(batch_id).unionByName(delta)
-                  .groupBy("window_start", "target").agg(F.sum("n_posts").alias("n_posts"))
-                  .where(F.col("n_posts") > 0))
-        counts.write(merged, batch_id)
+        changed, before = state.update(batch, batch_id)
+        delta = per_minute(changed, 1).unionByName(per_minute(before, -1))
+        counts.write(delta.groupBy("window_start", "target").agg(F.sum("n_posts").alias("n_posts")), batch_id)
 
     run(raw.select("id", "created_at", "full_text"), f"{root}/checkpoint", trigger, sink=sink)
     return counts.read_latest()
@@ -186,29 +184,29 @@ def dedup_posts_stream(spark: SparkSession, landed: DataFrame, root: str, trigge
     """Each landed post id once, with its smallest copy, from a stream.
 
     Spark keeps the smallest copy per id in its state store (update mode), so
-    seen ids survive restarts; each micro-batch upserts the changed ids into a
-    new copy of the output table. With ``with_hashtags``, hashtag counts over
+    seen ids survive restarts; each micro-batch appends the changed ids to the
+    output table. With ``with_hashtags``, hashtag counts over
     the deduplicated posts are kept too, by taking back the changed posts' old
     tags and adding their new ones.
     """
-    posts = VersionedTable(spark, f"{root}/posts", DEDUP)
-    tags = VersionedTable(spark, f"{root}/hashtags", TAG_COUNTS)
+    posts = ChangeLog(spark, f"{root}/posts", DEDUP, newest_by("id"))
+    tags = ChangeLog(spark, f"{root}/hashtags", TAG_COUNTS, summed_by("tag"))
     changed_stream = _smallest_copy(landed.where(F.col("id").isNotNull()).select("id", "created_at", "full_text"))
 
     def tag_delta(rows: DataFrame, sign: int) -> DataFrame:
         return hashtag_counts(rows).select("tag", (F.col("n_uses") * sign).alias("n_uses"),
                                            (F.col("n_posts") * sign).alias("n_posts"))
 
-    def sink(changed: DataFrame, batch_id: int) -> None:
-        previous = posts.read_before(batch_id)
-        posts.write(previous.join(changed.select("id"), "id", "left_anti").unionByName(changed), batch_id)
+    def sink(updated: DataFrame, batch_id: int) -> None:
+        # Spark passes on every post of the batch, also those fetched again unchanged.
+        updated = with_known_size(updated)
+        known = posts.read_before(batch_id, updated, ["id"]).select(
+            F.col("id").alias("_id"), F.struct("created_at", "full_text").alias("_known"))
+        new = ~F.struct("created_at", "full_text").eqNullSafe(F.col("_known"))
+        changed = posts.write(updated.join(known, F.col("id") == F.col("_id"), "left").where(new).select(*updated.columns), batch_id)
         if with_hashtags:
-            old = previous.join(changed.select("id"), "id", "left_semi")
-            delta = tag_delta(changed, 1).unionByName(tag_delta(old, -1))
-            merged = (tags.read_before(batch_id).unionByName(delta).groupBy("tag")
-                      .agg(F.sum("n_uses").alias("n_uses"), F.sum("n_posts").alias("n_posts"))
-                      .where(F.col("n_uses") > 0))
-            tags.write(merged, batch_id)
+            delta = tag_delta(changed, 1).unionByName(tag_delta(posts.read_before(batch_id, changed, ["id"]), -1))
+            tags.write(delta.groupBy("tag").agg(F.sum("n_uses").alias("n_uses"), F.sum("n_posts").alias("n_posts")), batch_id)
 
     run(changed_stream, f"{root}/checkpoint", trigger, "update", sink=sink)
     return posts.read_latest(), (tags.read_latest() if with_hashtags else None)

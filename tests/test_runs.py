@@ -27,7 +27,7 @@ def test_headline_download_label_train(spark, sf001, scratch, capsys):
     assert n_first > 0
 
     initial = read("labelled_posts").select("_id", "full_text", "target")
-    pattern = f"{scratch}/landing/*/*/*.txt"
+    pattern = f"{scratch}/landing/*/*.txt"
     v0 = runs.label_run(spark, pattern, f"{scratch}/store", lexicon, modifiers, initial_store=initial)
     first_store = sorted(map(tuple, V.read_store(spark, f"{scratch}/store").collect()), key=repr)
     v1 = runs.label_run(spark, pattern, f"{scratch}/store", lexicon, modifiers)

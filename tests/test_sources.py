@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from postlens.operators.store import upsert
 from postlens.sources import pages, snapshots, store
 from postlens.sources.versions import VersionedTable
@@ -33,8 +35,11 @@ def test_page_round_trip_with_odd_rows(spark, odd, scratch):
     cols = ["file_name", "search", "seq", "id", "created_at", "full_text"]
     back = pages.read_page_files(spark, f"{scratch}/pages").select(*cols)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, landed.select(*cols).collect()), key=repr)
-    read = pages.read_posts(spark, f"{scratch}/pages/*/*/*.txt")
+    read = pages.read_posts(spark, f"{scratch}/pages/*/*.txt")
     assert read.count() == landed.count()
+    long_topic = landed.limit(3).withColumn("search", F.repeat(F.lit("tö/ "), 400))
+    pages.write_post_pages(long_topic, f"{scratch}/long", "20260101000000")
+    assert pages.read_page_files(spark, f"{scratch}/long").select("search").distinct().first()[0] == "tö/ " * 400
     # A second run under another stamp adds files and changes none.
     before = {os.path.join(d, f): os.path.getmtime(os.path.join(d, f))
               for d, _, fs in os.walk(f"{scratch}/pages") for f in fs}

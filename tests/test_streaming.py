@@ -1,10 +1,14 @@
 """Streaming jobs: the final result equals the batch result, whatever the
 batch boundaries, and a restart neither loses nor repeats a file."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from postlens.operators import store as S
 from postlens.operators.topics import latest_topics, parse_snapshot_lines
+from postlens.sources import pages
+from postlens.sources.changes import ChangeLog, newest_by
 from postlens.streaming import jobs as J
 
 LANDED = "file_name STRING, search STRING, id BIGINT, created_at STRING, full_text STRING"
@@ -97,18 +101,49 @@ def test_latest_topics_stream_ignores_late_older_snapshot(spark, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect())) == [(20220701100100, "new")]
 
 
-def test_dedupe_within_watermark_drops_late_copies(spark, scratch):
-    # Made-up posts: (id, seconds since epoch); the restart brings a late post (3).
-    schema = "id BIGINT, ts BIGINT"
-    batches = [[(1, 1000), (1, 1000), (2, 1200)], [(2, 1200), (3, 1100), (4, 1160), (5, 1400), (6, None)]]
-    out = []
+def at(second):
+    """A creation date so many seconds after ten o'clock."""
+    return f"Mon Jun 01 {10 + second // 3600:02d}:{second // 60 % 60:02d}:{second % 60:02d} +0000 2026"
 
-    def run_once(i):
-        spark.createDataFrame(batches[i], schema).coalesce(1).write.parquet(f"{scratch}/in/b{i}")
-        stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{scratch}/in")
-                  .select("id", F.timestamp_seconds("ts").alias("timestamp")))
-        J.run(J.dedupe_within_watermark(stream), f"{scratch}/cp", sink=lambda df, b: out.extend(df.collect()))
 
-    run_once(0)
-    run_once(1)
-    assert sorted(r["id"] for r in out) == [1, 2, 4, 5, 6]
+def test_watermarked_posts_over_batches_and_a_restart(spark, scratch):
+    # Made-up posts, one list a micro-batch. The third batch comes after a restart.
+    batches = [[(1, at(1000), "a"), (1, at(1000), "a"), (2, at(1200), "b"), (7, None, "x"), (None, at(1200), "no id")],
+               [(2, at(1200), "b"), (7, None, "x"), (7, "no date", "x"), (4, at(1160), "in time"), (3, at(1100), "late")],
+               [(2, at(1200), "b"), (5, at(1400), "e"), (7, None, "x"), (2, at(1160), "other time"), (8, None, "y")]]
+    schema = "id BIGINT, created_at STRING, full_text STRING"
+
+    def run_after(i):
+        spark.createDataFrame(batches[i], schema).coalesce(1).write.parquet(f"{scratch}/in/b{i}")
+        return J.watermarked_posts(spark, stream_of(spark, f"{scratch}/in", schema), f"{scratch}/out")
+
+    run_after(0)
+    run_after(1)
+    found = sorted((r.id, r.timestamp and r.timestamp.strftime("%M:%S"), r.full_text) for r in run_after(2).collect())
+    assert found == [(1, "16:40", "a"), (2, "19:20", "other time"), (2, "20:00", "b"), (4, "19:20", "in time"),
+                     (5, "23:20", "e"), (7, None, "x"), (8, None, "y")]
+
+
+def test_change_log(spark, scratch):
+    log = ChangeLog(spark, scratch, "k INT, v STRING", newest_by("k"), spark.createDataFrame([(1, "old"), (9, None)], "k INT, v STRING"), 3)
+    for batch, rows in enumerate([[(1, "a"), (2, "b")], [(2, "c"), (None, "n")], [(3, "d")], [(1, None)], [(4, "e")]]):
+        frame = spark.createDataFrame(rows, "k INT, v STRING")
+        log.write(frame, batch)
+        log.write(frame, batch)  # the batch is replayed
+    assert {r.k: r.v for r in log.read_latest().collect()} == {1: None, 2: "c", 3: "d", 4: "e", 9: None, None: "n"}
+    assert {r.k: r.v for r in log.read_before(2).collect()} == {1: "a", 2: "c", 9: None, None: "n"}
+    assert [r.v for r in log.read_before(4, spark.createDataFrame([(1,)], "k INT"), ["k"]).collect()] == [None]
+    assert os.listdir(f"{scratch}/from=3")  # the base after three batches
+
+
+def test_label_stream_from_page_files(spark, odd, scratch):
+    landed = spark.read.parquet(f"{odd}/landed_posts.parquet")
+    lexicon, modifiers = (spark.read.parquet(f"{odd}/{name}.parquet") for name in ("lexicon", "modifiers"))
+    initial = spark.read.parquet(f"{odd}/labelled_posts.parquet").select(*S.STORE_COLUMNS)
+    pages.write_post_pages(landed.where("hash(search) % 2 = 0"), f"{scratch}/pages", "20260601000000")
+    J.label_stream(spark, pages.stream_posts(spark, f"{scratch}/pages/*/*.txt"), f"{scratch}/out", initial, lexicon, modifiers)
+    pages.write_post_pages(landed.where("hash(search) % 2 != 0"), f"{scratch}/pages", "20260601000100")
+    store = J.label_stream(spark, pages.stream_posts(spark, f"{scratch}/pages/*/*.txt"), f"{scratch}/out", initial,
+                           lexicon, modifiers)
+    batch = S.upsert(initial, S.clean_and_label(landed.select("id", "created_at", "full_text"), lexicon, modifiers))
+    assert sorted(map(tuple, store.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
