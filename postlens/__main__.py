@@ -6,9 +6,10 @@
 ``(spark, data_dir)``, e.g. ``clean_and_label``, ``topic_sentiment``,
 ``hashtag_counts`` or ``train_and_evaluate``.
 
-    python -m postlens all_runs --data-dir DIR --work-dir DIR
+    python -m postlens scheduled_run --data-dir DIR --work-dir DIR
 
-does the scheduled runs in turn and keeps their files in the work folder.
+does one run of the schedule and keeps its files in the work folder, from where
+the next run goes on. ``all_runs`` does the separate runs in turn and trains.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from postlens.plans import cleaning, landing, learning, reports, runs, search, streams, topics
+from postlens.plans import cleaning, landing, learning, reports, runs, schedule, search, streams, topics
 from postlens.session import build_session
 
 MODULES = (cleaning, topics, search, reports, learning, streams, landing)
@@ -39,13 +40,14 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m postlens", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name; 'list' prints the names")
     parser.add_argument("--data-dir", help="folder with one Parquet table per name")
-    parser.add_argument("--work-dir", help="folder of the scheduled runs' files, for all_runs")
+    parser.add_argument("--work-dir", help="folder of the runs' files, for scheduled_run and all_runs")
     parser.add_argument("--master", default=None)
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--output", help="write the result as Parquet here instead of printing")
     args = parser.parse_args(argv)
     available = jobs()
     if args.work_dir:
+        available["scheduled_run"] = lambda spark, data_dir: schedule.one_scheduled_run(spark, data_dir, args.work_dir)
         available["all_runs"] = lambda spark, data_dir: runs.all_runs(spark, data_dir, args.work_dir)
     if args.job == "list":
         print("\n".join(sorted(available)))

@@ -79,11 +79,9 @@ def download_topic_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     its saved cursor are paged by 100, newest first.
     """
     topics = latest_topics(topic_plans.topic_rows(spark, data_dir)).select("search")
-    matches = O.match_topics(english_posts(spark, data_dir).select("id", "created_at", "full_text"), topics,
-                             carry=("created_at", "full_text"))
     cursors = tb.read_table(spark, data_dir, tb.TOPIC_CURSORS).select("search", "newest_id")
-    pages = O.paginate(O.posts_since(matches, cursors))
-    return pages.select("search", "page", "seq", "id", "created_at", "full_text")
+    pages = O.new_pages(posts(spark, data_dir).select("id", "created_at", "full_text", "lang"), topics, cursors)
+    return pages.drop("lang")
 
 
 def topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

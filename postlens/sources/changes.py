@@ -12,7 +12,7 @@ of several complete attempts only one counts. Attempts never overwrite each othe
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,11 +44,17 @@ class ChangeLog:
     """A keyed table made of the rows that each micro-batch changed."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str, merge: Callable[[DataFrame], DataFrame],
-                 initial: DataFrame | None = None, batches_between_bases: int = BATCHES_BETWEEN_BASES):
+                 initial: DataFrame | None = None, batches_between_bases: int = BATCHES_BETWEEN_BASES,
+                 published: Collection[int] | None = None):
+        """``initial`` is what the table holds before the first batch. With ``published``, other batches don't count."""
+        self.published = published
         self.spark, self.root, self.merge, self.initial = spark, root.rstrip("/"), merge, initial
         self.schema = f"{schema}, batch BIGINT"
         self.between = batches_between_bases
 
+    def _counts(self, batch_id: int) -> bool:
+        return self.published is None or batch_id in self.published
+
     def _numbered(self, path: str, prefix: str) -> dict[int, str]:
         """Folders ``<prefix><number>`` directly under a path."""
         folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -66,7 +72,7 @@ class ChangeLog:
 
     def _start(self, batch_id: int) -> tuple[int, str | None]:
         """The latest base that a batch may build on, as (first batch after it, path)."""
-        for first in sorted((n for n in self._numbered(self.root, "from=") if 0 < n <= batch_id), reverse=True):
+        for first in sorted((n for n in self._numbered(self.root, "from=") if 0 < n <= batch_id and self._counts(n - 1)), reverse=True):
             if base := self._complete(f"{self.root}/from={first}/base"):
                 return first, base
         return 0, None
@@ -75,7 +81,7 @@ class ChangeLog:
         """The table as it was before a batch; with ``only``, the rows whose ``on`` columns occur there."""
         first, base = self._start(batch_id)
         batches = self._numbered(f"{self.root}/from={first}", "batch=")
-        paths = [p for n, path in batches.items() if n < batch_id and (p := self._complete(path))] + ([base] if base else [])
+        paths = [p for n, path in batches.items() if n < batch_id and self._counts(n) and (p := self._complete(path))] + ([base] if base else [])
         reader = self.spark.read.schema(self.schema)
         rows = reader.parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
         if base is None and self.initial is not None:

@@ -25,11 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions import text as T
-from postlens.operators import cleaning as C
-from postlens.operators import store as S
 from postlens.operators.joins import with_known_size
 from postlens.operators.reports import hashtag_counts
 from postlens.operators.topics import parse_snapshot_lines
+from postlens.sources.labelled import LabelledStore, ReassembledPosts, label_reassembled
 from postlens.sources.changes import ChangeLog, newest_by, summed_by
 from postlens.sources.versions import VersionedTable
 
@@ -37,10 +36,8 @@ AVAILABLE_NOW = {"availableNow": True}
 EVERY_MINUTE = {"processingTime": "1 minute"}
 LATENESS = "50 seconds"
 
-REASSEMBLED = "id BIGINT, timestamp TIMESTAMP, joined STRING"
 WATERMARKED = "id BIGINT, timestamp TIMESTAMP, full_text STRING"
 MINUTE_COUNTS = "window_start TIMESTAMP, target INT, n_posts BIGINT"
-STORE = "_id BIGINT, full_text STRING, target INT"
 DEDUP = "id BIGINT, created_at STRING, full_text STRING"
 TAG_COUNTS = "tag STRING, n_uses BIGINT, n_posts BIGINT"
 LATEST = "stamp BIGINT, search STRING"
@@ -77,34 +74,6 @@ def watermarked_posts(spark: SparkSession, raw: DataFrame, root: str, lateness:
     return spark.read.schema(WATERMARKED).parquet(f"{root}/posts")
 
 
-class ReassembledState:
-    """Keyed state ``(id, timestamp) -> smallest joined text`` of cleaning's steps 1-5."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.log = ChangeLog(spark, f"{root}/reassembled", REASSEMBLED, lambda rows: rows.groupBy("id", "timestamp").agg(
-            F.min("joined").alias("joined")))
-
-    def update(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Append what a batch of raw posts changes; returns ``(changed, before)``, the changed keys' rows now and then."""
-        incoming = C.joined_survivors(batch).groupBy("id", "timestamp").agg(F.min("joined").alias("joined")).persist()
-        try:
-            known = self.log.read_before(batch_id, incoming, ["id"]).select(
-                F.col("id").alias("_id"), F.col("timestamp").alias("_ts"), F.col("joined").alias("_joined"))
-            same = (F.col("id") == F.col("_id")) & F.col("timestamp").eqNullSafe(F.col("_ts"))
-            new = F.col("_joined").isNull() | (F.col("joined") < F.col("_joined"))
-            changed = self.log.write(incoming.join(known, same, "left").where(new).select("id", "timestamp", "joined"), batch_id)
-        finally:
-            incoming.unpersist()
-        before = self.log.read_before(batch_id, changed, ["id"])
-        keys = changed.select(F.col("id").alias("_id"), F.col("timestamp").alias("_ts"))
-        return changed, before.join(keys, (F.col("id") == F.col("_id")) & F.col("timestamp").eqNullSafe(F.col("_ts")), "left_semi")
-
-
-def _label_reassembled(rows: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
-    cleaned = rows.select(F.col("id").alias("_id"), "timestamp", C.normalise_text(F.col("joined")).alias("full_text"))
-    return S.label_cleaned(cleaned, lexicon, modifiers)
-
-
 def label_stream(spark: SparkSession, raw: DataFrame, root: str, initial_store: DataFrame,
                  lexicon: DataFrame, modifiers: DataFrame, trigger: dict | None = None) -> DataFrame:
     """Keep the labelled store current from a stream of raw posts.
@@ -113,16 +82,9 @@ def label_stream(spark: SparkSession, raw: DataFrame, root: str, initial_store:
     ids from all their copies, and appends their rows to the store, which
     starts as ``initial_store``. Returns the final store.
     """
-    state = ReassembledState(spark, root)
-    store = ChangeLog(spark, f"{root}/store", STORE, newest_by("_id"), initial_store)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        changed, _ = state.update(batch, batch_id)
-        rows = state.log.read_before(batch_id + 1, changed, ["id"])
-        store.write(S.one_row_per_id(_label_reassembled(rows, lexicon, modifiers)), batch_id)
-
-    run(raw.select("id", "created_at", "full_text"), f"{root}/checkpoint", trigger, sink=sink)
-    return store.read_latest()
+    store = LabelledStore(spark, root, initial_store, lexicon, modifiers)
+    run(raw.select("id", "created_at", "full_text"), f"{root}/checkpoint", trigger, sink=store.update)
+    return store.read()
 
 
 def sentiment_by_minute_stream(spark: SparkSession, raw: DataFrame, root: str, lexicon: DataFrame,
@@ -133,11 +95,11 @@ def sentiment_by_minute_stream(spark: SparkSession, raw: DataFrame, root: str, l
     far; when a later copy changes that label, the old count is taken back.
     Rows without a time are not counted. Returns ``(window_start, target, n_posts)``.
     """
-    state = ReassembledState(spark, root)
+    state = ReassembledPosts(spark, root)
     counts = ChangeLog(spark, f"{root}/counts", MINUTE_COUNTS, summed_by("window_start", "target"))
 
     def per_minute(rows: DataFrame, sign: int) -> DataFrame:
-        labelled = _label_reassembled(rows.where(F.col("timestamp").isNotNull()), lexicon, modifiers)
+        labelled = label_reassembled(rows.where(F.col("timestamp").isNotNull()), lexicon, modifiers)
         return labelled.select(F.window("timestamp", "1 minute")["start"].alias("window_start"), "target",
                                F.lit(sign).cast("bigint").alias("n_posts"))
 
