@@ -27,6 +27,9 @@ CREATED_AT_PATTERN = "MMM dd HH:mm:ss Z yyyy"
 UNICODE_WHITESPACE_RUN = r"(?U)\s+"
 FIRST_WORD = r"(?U)^\s*(\S+)"
 
+#: Where the time in post ids starts, in milliseconds since 1970.
+ID_EPOCH_MILLIS = 1288834974657
+
 
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -93,6 +96,11 @@ def utc_date(ts: Column | str) -> Column:
     return utc_wall_clock(ts).cast("date")
 
 
+def id_time(post_id: Column | str) -> Column:
+    """The time at which a post was created, as its id tells: milliseconds since November 2010 before 22 other bits."""
+    return F.timestamp_millis(F.shiftright(col_of(post_id), 22) + F.lit(ID_EPOCH_MILLIS))
+
+
 def format_stamp(ts: Column | str) -> Column:
     """Name a batch by its UTC time to the second: 'yyyyMMddHHmmss'."""
     # date_format would pass through the session time zone, where an hour may be missing.

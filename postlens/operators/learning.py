@@ -15,13 +15,19 @@ inspected and tested at any scale.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
+
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer, Tokenizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.operators.joins import with_known_size
+from postlens.operators.ranking import ranked
+
 SEED = 42
 TRAIN_FRACTION = 0.8
 NUM_FEATURES = 1 << 16
@@ -29,7 +35,9 @@ MIN_DOC_FREQ = 5
 MAX_ITER = 100
 TRAIN = "train"
 TEST = "test"
-# The fields of an MLlib vector as it is stored.
+#: Penalties on squared weights to choose from, and the folds that judge them.
+STRENGTHS = (0.0, 0.001, 0.01, 0.1)
+FOLDS = 5
 
 
 def split_hash(key: Column, seed: int = SEED) -> Column:
@@ -98,12 +106,16 @@ def label_index(train: DataFrame) -> DataFrame:
     return counts.withColumn("label", (F.row_number().over(order) - 1).cast("double"))
 
 
+def label_indexer() -> StringIndexer:
+    """Targets to class indexes. Rows whose target was not seen in training are skipped later."""
+    return StringIndexer(inputCol="target", outputCol="label", handleInvalid="skip")
+
+
 def fit_model(train: DataFrame, reg_param: float = 0.0, max_iter: int = MAX_ITER) -> PipelineModel:
     """Fit tokenizing, hashing, IDF, label indexing and the classifier, in order,
     on ``train`` (``full_text``, ``target``). Unseen targets are skipped later."""
-    indexer = StringIndexer(inputCol="target", outputCol="label", handleInvalid="skip")
     classifier = LogisticRegression(maxIter=max_iter, regParam=reg_param)
-    pipeline = Pipeline(stages=feature_stages() + [indexer, classifier])
+    pipeline = Pipeline(stages=[*feature_stages(), label_indexer(), classifier])
     cached = train.select("full_text", "target").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return pipeline.fit(cached)
@@ -111,6 +123,54 @@ def fit_model(train: DataFrame, reg_param: float = 0.0, max_iter: int = MAX_ITER
         cached.unpersist()
 
 
+def save_model(model: PipelineModel, path: str) -> PipelineModel:
+    """Write a fitted model to a new folder and return it as loaded from there."""
+    model.save(path)
+    return PipelineModel.load(path)
+
+
+def older_rows(rows: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFrame]:
+    """Split rows by age: the ``percent`` in a hundred with the smallest ``_id``, and the newer ones.
+
+    Only ids are ranked; the rows are then filtered by the last id of the older part.
+    """
+    order = with_known_size(ranked(rows.select("_id"), "_id"))
+    last = order.where(F.col("rank") * 100 <= percent * order.count()).agg(F.max("_id")).first()[0]
+    older = F.col("_id") <= last if last is not None else F.lit(False)
+    return rows.where(older), rows.where(~older)
+
+
+def cross_validated(train: DataFrame, strengths: Sequence[float] = STRENGTHS, folds: int = FOLDS,
+                    seed: int = SEED) -> tuple[int, dict[float, int]]:
+    """The number of training rows, and how many of them each penalty gets right when they are held out.
+
+    A row's fold follows from its id. Document frequencies and classes are learnt anew for each fold, from the
+    other folds only; they are the same for all penalties. A row whose target the others lack counts as wrong.
+    """
+    placed = with_known_size(train.select("_id", "full_text", "target").withColumn(
+        "fold", F.pmod(F.xxhash64(F.lit(seed), "_id"), F.lit(folds))))
+    right = dict.fromkeys(strengths, 0)
+    for fold in range(folds):
+        others, held_out = placed.where(F.col("fold") != fold), placed.where(F.col("fold") == fold)
+        if others.isEmpty() or held_out.isEmpty():
+            continue
+        features = Pipeline(stages=[*feature_stages(), label_indexer()]).fit(others)
+        known = features.transform(others).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # Of equal size and independent of each other, so they share the cluster.
+            with ThreadPool(len(strengths)) as pool:
+                models = pool.map(inheritable_thread_target(
+                    lambda strength: LogisticRegression(maxIter=MAX_ITER, regParam=strength).fit(known)), strengths)
+        finally:
+            known.unpersist()
+        scored = features.transform(held_out).select("features", "label")
+        for i, model in enumerate(models):
+            scored = model.setPredictionCol(f"p{i}").setRawPredictionCol(f"r{i}").setProbabilityCol(f"q{i}").transform(scored)
+        counts = scored.agg(*(F.count_if(F.col(f"p{i}") == F.col("label")) for i in range(len(strengths)))).first()
+        right = {strength: right[strength] + n for strength, n in zip(strengths, counts)}
+    return placed.count(), right
+
+
 def class_targets(model: PipelineModel) -> list[str]:
     """Targets of the class indexes, as strings, in index order."""
     return list(model.stages[3].labels)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import tables as tb
+from postlens.functions import text as T
 from postlens.operators import learning as L
 from postlens.operators import store as S
+from postlens.operators.joins import with_known_size
 from postlens.plans.cleaning import raw_landed, word_lists
+from postlens.session import scratch_path
 
 PREVIEW_ROWS = 20
 
@@ -54,10 +58,11 @@ def _fitted(spark: SparkSession, data_dir: str):
     return L.fit_model(L.training_rows(rows)), rows
 
 
-def fit_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the whole pipeline on the training rows; one row per fitted stage:
-    ``(position, stage, uid)``."""
+def fit_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit the whole pipeline on the training rows and save it for later use; one row per stage
+    of the saved model: ``(position, stage, uid)``."""
     model, _ = _fitted(spark, data_dir)
+    model = L.save_model(model, model_path or scratch_path(spark, "model"))
     rows = [(i, type(s).__name__, s.uid) for i, s in enumerate(model.stages)]
     return spark.createDataFrame(rows, "position INT, stage STRING, uid STRING")
 
@@ -103,23 +108,60 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.groupBy("target", "predicted_target").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def evaluated(corpus: DataFrame, preview: int = PREVIEW_ROWS) -> DataFrame:
+    """Train on a corpus and judge the model on its held-out rows: ``(n_train, n_test, accuracy)``.
+
+    Shows sample predictions and prints the accuracy to two decimals.
+    """
+    train = L.training_rows(corpus)
+    scored = with_known_size(L.predict(L.fit_model(train), L.test_rows(corpus)).select(
+        "_id", "full_text", "target", "predicted_target"))
+    scored.orderBy("_id").show(preview, truncate=60)
+    agreed = F.count_if(F.col("predicted_target") == F.col("target"))
+    result = with_known_size(scored.agg(F.count(F.lit(1)).alias("n_test"), agreed.alias("agreed")).select(
+        train.select(F.count(F.lit(1))).scalar().alias("n_train"), "n_test",
+        F.try_divide("agreed", "n_test").cast("double").alias("accuracy")))
+    accuracy = result.first()["accuracy"]
+    print("Accuracy:", "n/a" if accuracy is None else f"{accuracy:.2f}")
+    return result
+
+
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(n_train, n_test, accuracy)`` of the classifier on held-out rows."""
-    rows = stored(spark, data_dir)
-    train = L.training_rows(rows)
-    model = L.fit_model(train)
-    scored = L.predict(model, L.test_rows(rows))
-    n_train = train.select(F.count(F.lit(1))).scalar()
-    agreed = F.sum(F.when(F.col("predicted_target") == F.col("target"), 1).otherwise(0))
-    return scored.agg(F.count(F.lit(1)).alias("n_test"), agreed.alias("_agreed")).select(
-        n_train.alias("n_train"), "n_test",
-        F.try_divide(F.col("_agreed"), F.col("n_test")).cast("double").alias("accuracy"))
-
-
-def predict_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(_id, full_text, lexicon_target, model_target)`` for the landed posts,
-    with a model trained on the whole stored corpus."""
-    model = L.fit_model(L.usable(stored(spark, data_dir)))
+    return evaluated(stored(spark, data_dir))
+
+
+def model_accuracy_by_day(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """``(day, n_posts, n_correct, accuracy)``: how a model saved when the oldest 80% of the stored posts were known
+    does on newer ones, by the day of their creation. A falling accuracy says that it is time to train again."""
+    older, newer = L.older_rows(L.usable(stored(spark, data_dir)))
+    if older.isEmpty():
+        return spark.createDataFrame([], "day DATE, n_posts BIGINT, n_correct BIGINT, accuracy DOUBLE")
+    model = L.save_model(L.fit_model(older), model_path or scratch_path(spark, "model"))
+    scored = L.predict(model, newer).withColumn("day", T.utc_date(T.id_time("_id")))
+    return (scored.groupBy("day").agg(F.count(F.lit(1)).alias("n_posts"),
+                                      F.count_if(F.col("predicted_target") == F.col("target")).alias("n_correct"))
+            .withColumn("accuracy", (F.col("n_correct") / F.col("n_posts")).cast("double")))
+
+
+def tune_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """``(strength, n_rows, accuracy, chosen)``: the penalties on squared weights, compared by cross-validation.
+
+    The most accurate one is chosen, the larger on a tie, and the model refitted with it on all training rows is saved.
+    """
+    train = L.training_rows(stored(spark, data_dir))
+    n_rows, right = L.cross_validated(train)
+    best = max(right, key=lambda strength: (right[strength], strength))
+    if n_rows:
+        L.save_model(L.fit_model(train, best), model_path or scratch_path(spark, "model"))
+    rows = [(strength, n_rows, right[strength] / n_rows if n_rows else None, strength == best) for strength in right]
+    return spark.createDataFrame(rows, "strength DOUBLE, n_rows BIGINT, accuracy DOUBLE, chosen BOOLEAN")
+
+
+def predict_new_posts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """``(_id, full_text, lexicon_target, model_target)`` for the landed posts, with the model
+    saved at ``model_path`` or else one trained on the whole stored corpus."""
+    model = PipelineModel.load(model_path) if model_path else L.fit_model(L.usable(stored(spark, data_dir)))
     lexicon, modifiers = word_lists(spark, data_dir)
     new_rows = S.clean_and_label(raw_landed(spark, data_dir), lexicon, modifiers)
     scored = L.predict_unlabelled(model, new_rows.withColumnRenamed("target", "lexicon_target"))

@@ -28,10 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import tables as tb
-from postlens.operators import learning as L
 from postlens.operators import search as Q
 from postlens.operators import store as S
 from postlens.operators import topics as O
+from postlens.plans.learning import evaluated
 from postlens.sources import pages as P
 from postlens.sources import snapshots
 from postlens.sources import store as V
@@ -128,18 +128,7 @@ def train_run(spark: SparkSession, store_root: str, preview: int = 20) -> DataFr
     corpus = V.read_store(spark, store_root)
     if corpus is None:
         raise ValueError(f"no complete store version under {store_root}")
-    train = L.training_rows(corpus)
-    model = L.fit_model(train)
-    scored = L.predict(model, L.test_rows(corpus)).cache()
-    scored.select("_id", "full_text", "target", "predicted_target").orderBy("_id").show(preview, truncate=60)
-    agreed = F.sum(F.when(F.col("predicted_target") == F.col("target"), 1).otherwise(0))
-    result = scored.agg(F.count(F.lit(1)).alias("n_test"), agreed.alias("_agreed")).select(
-        train.select(F.count(F.lit(1))).scalar().alias("n_train"), "n_test",
-        F.try_divide(F.col("_agreed"), F.col("n_test")).cast("double").alias("accuracy"))
-    row = result.first()
-    accuracy = "n/a" if row["accuracy"] is None else f"{row['accuracy']:.2f}"
-    print(f"Accuracy: {accuracy}")
-    return result
+    return evaluated(corpus, preview)
 
 
 def all_runs(spark: SparkSession, data_dir: str, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from postlens.operators import learning as L
+from postlens.plans import learning as plans
 
 STORE = "_id BIGINT, full_text STRING, target INT"
 
@@ -68,3 +69,51 @@ def test_held_out_accuracy_beats_majority(spark, sf001):
     assert result["n_test"] == scored.count() and result["accuracy"] > majority
     preview = learning.preview_predictions(spark, sf001).collect()
     assert [r["_id"] for r in preview] == sorted(r["_id"] for r in scored.orderBy("_id").limit(20).collect())
+
+
+def made_up_store(spark, n):
+    """Posts whose words tell their target, but for noise; ids two hours apart."""
+    rows = [(i * 7_200_000 << 22, f"{['bad awful', 'so so', 'good great'][i % 3]} word{i % 17} word{i % 5}", i % 3 - 1 if i % 10 else 1)
+            for i in range(n)]
+    return rows + [(1, None, 1), (2, "text", None)]
+
+
+def test_saved_model_predicts_what_the_fitted_one_did(spark, scratch):
+    rows = spark.createDataFrame(made_up_store(spark, 300), STORE)
+    older, newer = L.older_rows(L.usable(rows))
+    assert older.count() == 240 and newer.count() == 60
+    assert older.agg(F.max("_id")).first()[0] < newer.agg(F.min("_id")).first()[0]
+    model = L.fit_model(older)
+    loaded = L.save_model(model, f"{scratch}/model")
+    fields = ["_id", "prediction", "predicted_target"]
+    assert L.predict(loaded, newer).select(*fields).collect() == L.predict(model, newer).select(*fields).collect()
+
+
+def test_accuracy_by_day_and_prediction_with_the_saved_model(spark, odd, scratch):
+    spark.createDataFrame(made_up_store(spark, 300), STORE).write.parquet(f"{scratch}/labelled_posts.parquet")
+    days = plans.model_accuracy_by_day(spark, scratch, f"{scratch}/model").orderBy("day").collect()
+    # The first of the newer posts comes 240 * 2 hours after the ids' first day, 2010-11-04 01:42 UTC.
+    assert str(days[0].day) == "2010-11-24" and [d.n_posts for d in days] == [12] * 5
+    assert sum(d.n_correct for d in days) > 40 and all(d.accuracy == d.n_correct / d.n_posts for d in days)
+    found = plans.predict_new_posts(spark, odd, f"{scratch}/model")
+    assert found.where("model_target is null").count() == 0 and found.count() > 0
+
+
+def test_cross_validation(spark, scratch):
+    rows = made_up_store(spark, 200) + [(9, "alone in its class", 7)]
+    spark.createDataFrame(rows, STORE).write.parquet(f"{scratch}/labelled_posts.parquet")
+    train = L.training_rows(spark.createDataFrame(rows, STORE))
+    n, right = L.cross_validated(train, strengths=(0.01, 1e6))
+    assert n == train.count() and n / 3 < right[0.01] <= n and right[1e6] < right[0.01]
+    # The same, fold by fold, with whole pipelines.
+    plain = 0
+    for fold in range(L.FOLDS):
+        here = F.pmod(F.xxhash64(F.lit(L.SEED), "_id"), F.lit(L.FOLDS)) == fold
+        scored = L.predict(L.fit_model(train.where(~here), 0.01), train.where(here))
+        plain += scored.where("predicted_target = target").count()
+    assert plain == right[0.01]
+    table = plans.tune_classifier(spark, scratch, f"{scratch}/model").collect()
+    assert [r.strength for r in table] == list(L.STRENGTHS) and {r.n_rows for r in table} == {n}
+    best = max(table, key=lambda r: (r.accuracy, r.strength))
+    assert [r.strength for r in table if r.chosen] == [best.strength]
+    assert L.PipelineModel.load(f"{scratch}/model").stages[-1].getRegParam() == best.strength
