@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,13 +146,14 @@ def model_accuracy_by_day(spark: SparkSession, data_dir: str, model_path: str |
             .withColumn("accuracy", (F.col("n_correct") / F.col("n_posts")).cast("double")))
 
 
-def tune_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def tune_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                    strengths: Sequence[float] = L.STRENGTHS) -> DataFrame:
     """``(strength, n_rows, accuracy, chosen)``: the penalties on squared weights, compared by cross-validation.
 
     The most accurate one is chosen, the larger on a tie, and the model refitted with it on all training rows is saved.
     """
     train = L.training_rows(stored(spark, data_dir))
-    n_rows, right = L.cross_validated(train)
+    n_rows, right = L.cross_validated(train, strengths)
     best = max(right, key=lambda strength: (right[strength], strength))
     if n_rows:
         L.save_model(L.fit_model(train, best), model_path or scratch_path(spark, "model"))

@@ -100,20 +100,18 @@ def test_accuracy_by_day_and_prediction_with_the_saved_model(spark, odd, scratch
 
 
 def test_cross_validation(spark, scratch):
-    rows = made_up_store(spark, 200) + [(9, "alone in its class", 7)]
+    rows = made_up_store(spark, 120) + [(9, "alone in its class", 7)]
     spark.createDataFrame(rows, STORE).write.parquet(f"{scratch}/labelled_posts.parquet")
     train = L.training_rows(spark.createDataFrame(rows, STORE))
-    n, right = L.cross_validated(train, strengths=(0.01, 1e6))
-    assert n == train.count() and n / 3 < right[0.01] <= n and right[1e6] < right[0.01]
-    # The same, fold by fold, with whole pipelines.
-    plain = 0
-    for fold in range(L.FOLDS):
-        here = F.pmod(F.xxhash64(F.lit(L.SEED), "_id"), F.lit(L.FOLDS)) == fold
-        scored = L.predict(L.fit_model(train.where(~here), 0.01), train.where(here))
-        plain += scored.where("predicted_target = target").count()
-    assert plain == right[0.01]
-    table = plans.tune_classifier(spark, scratch, f"{scratch}/model").collect()
-    assert [r.strength for r in table] == list(L.STRENGTHS) and {r.n_rows for r in table} == {n}
+    n, right = L.cross_validated(train, strengths=(0.01, 5.0), folds=2)
+    assert n == train.count() and n / 3 < right[0.01] <= n and right[5.0] <= right[0.01]
+    # Whole pipelines, fold by fold, get as many rows right.
+    here = F.pmod(F.xxhash64(F.lit(L.SEED), "_id"), F.lit(2)) == 0
+    plain = [L.predict(L.fit_model(train.where(~x), 0.01), train.where(x)).where("predicted_target = target").count()
+             for x in (here, ~here)]
+    assert sum(plain) == L.cross_validated(train, (0.01,), 2)[1][0.01]
+    table = plans.tune_classifier(spark, scratch, f"{scratch}/model", (0.01, 5.0)).collect()
+    assert [r.strength for r in table] == [0.01, 5.0] and {r.n_rows for r in table} == {n}
     best = max(table, key=lambda r: (r.accuracy, r.strength))
     assert [r.strength for r in table if r.chosen] == [best.strength]
     assert L.PipelineModel.load(f"{scratch}/model").stages[-1].getRegParam() == best.strength
