@@ -17,10 +17,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from postlens.plans import cleaning, landing, learning, reports, runs, schedule, search, streams, topics
+from postlens.plans import cleaning, history, landing, learning, reports, runs, schedule, search, streams, topics
 from postlens.session import build_session
 
-MODULES = (cleaning, topics, search, reports, learning, streams, landing)
+MODULES = (cleaning, topics, search, reports, learning, streams, landing, history)
 
 
 def jobs() -> dict:
