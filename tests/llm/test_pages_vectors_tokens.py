@@ -55,6 +55,30 @@ def test_copies_of_a_page_do_not_make_its_text_the_templates(spark):
         assert r.main_text == f"Title {i} Some text, number {i}" + " only here a quote" * (i == 5)
 
 
+def texts_of(spark, sources, url="http://a.example/"):
+    rows = [(i, url, x) for i, x in enumerate(sources)]
+    found = pages.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.main_text for r in found.orderBy("page_id").collect()]
+
+
+def test_what_a_template_prints_is_left_out_whatever_its_element(spark):
+    legal = "All rights to these pages and their pictures belong to their owners. " * 30
+    page = ("<body><p class='cookie-notice'>We use cookies</p><p>Welcome to the site</p><div><h1>Title {0}</h1><p>Text {0}</p>"
+            "<p class=advert>Buy now {0}</p></div><p>" + legal + "</p></body>")
+    assert texts_of(spark, [page.format(i) for i in range(8)]) == [f"Title {i} Text {i}" for i in range(8)]
+
+
+def test_a_name_alone_removes_nothing_from_an_article(spark):
+    page = "<article><h1>Title {0}</h1><p>Text {0}</p>{1}<div class=share>Share {0}</div></article>"
+    parts = ["<section class=social-history>Weavers</section>", "<div id='search-trends'>Rising</div>", "<p class=alert-levels>Red</p>",
+             "<div class=related>Kin</div>"]
+    words = ["Weavers", "Rising", "Red", "Kin"]
+    several = texts_of(spark, [page.format(i, parts[i] if i < 4 else "") for i in range(9)])
+    assert several == [f"Title {i} Text {i}" + (f" {words[i]}" if i < 4 else "") for i in range(9)]
+    alone = "<div class=post><h1>One</h1><div class=social-history>Weavers</div></div><div class='ad box'>Buy</div>"
+    assert texts_of(spark, [alone]) == ["One Weavers"]
+
+
 def test_vectors_match_all_cosines(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((300, 16))
