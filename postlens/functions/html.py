@@ -65,10 +65,22 @@ class _LeadHeadline(HTMLParser):
         self.stack: list[str] = []
         self.container_depth: int | None = None
         self.container_seen = False
-        self.headline: str | None = None
+        self.pieces: list[str] = []  # of the headline; the parser splits text at a lone '<'
         self.done = False
 
+    @property
+    def headline(self) -> str | None:
+        return "".join(self.pieces) if self.pieces else None
+
+    def _markup(self) -> None:
+        """A text node ends at the next tag or comment."""
+        self.done = self.done or bool(self.pieces)
+
+    def handle_comment(self, data):
+        self._markup()
+
     def handle_starttag(self, tag, attrs):
+        self._markup()
         if self.done:
             return
         if (not self.container_seen and tag == self.container_tag
@@ -79,11 +91,10 @@ class _LeadHeadline(HTMLParser):
             self.stack.append(tag)
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID_ELEMENTS and self.stack and self.stack[-1] == tag:
-            self.stack.pop()
+        self.handle_starttag(tag, attrs)  # in HTML, the slash of <div/> closes nothing
 
     def handle_endtag(self, tag):
+        self._markup()
         if self.done or tag not in self.stack:
             return
         while self.stack:
@@ -97,8 +108,7 @@ class _LeadHeadline(HTMLParser):
         if self.done or self.container_depth is None:
             return
         if self.stack and self.stack[-1] == self.heading_tag and len(self.stack) > self.container_depth + 1:
-            self.headline = data
-            self.done = True
+            self.pieces.append(data)
 
 
 def find_lead_headline(page: str | None, container_tag: str = "div",

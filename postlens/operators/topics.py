@@ -54,17 +54,16 @@ def parse_snapshot_lines(lines: DataFrame, prefix: str = SNAPSHOT_PREFIX) -> Dat
     """Topic rows ``(file_name, stamp, line_no, search)`` of snapshot file lines.
 
     A file counts when its name carries a stamp (see ``snapshot_stamp``). Each
-    non-NULL line must be a JSON object; ``search`` is its 'search' value when
+    non-NULL line must be a JSON object, of whose repeated keys the last counts; ``search`` is its 'search' value when
     that is a string (escapes decoded, case and spaces kept), else ''.
     """
-    parsed = (lines.select("file_name", T.snapshot_stamp("file_name", prefix).alias("stamp"), "line_no",
-                           F.try_parse_json("line").alias("doc"))
-              .where(F.col("stamp").isNotNull() & F.col("doc").isNotNull()))
-    value = F.variant_get("doc", "$.search", "variant")
-    search = F.when(F.schema_of_variant(value) == "STRING",
-                    F.variant_get("doc", "$.search", "string")).otherwise(F.lit(""))
-    return (parsed.where(F.schema_of_variant("doc").startswith("OBJECT"))
-            .select("file_name", "stamp", "line_no", search.alias("search")))
+    # In brackets, a line with anything after its object does not parse.
+    parsed = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), "array<struct<search: variant>>")
+    objects = (lines.select("file_name", T.snapshot_stamp("file_name", prefix).alias("stamp"), "line_no", parsed.alias("found"))
+               .where(F.col("stamp").isNotNull() & (F.size("found") == 1) & F.col("found")[0].isNotNull()))
+    value = F.col("found")[0]["search"]
+    search = F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string")).otherwise(F.lit(""))
+    return objects.select("file_name", "stamp", "line_no", search.alias("search"))
 
 
 def has_text(search) -> F.Column:

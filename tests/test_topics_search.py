@@ -45,6 +45,22 @@ def test_headline_parser_details():
 LINES = "file_name STRING, line_no INT, line STRING"
 
 
+def test_headline_text_nodes():
+    page = "<div class=carouselTeaser>{}</div>"
+    cases = {"<h2>5 < 6 wins</h2>": "5 < 6 wins", "<h2>a<!-- b -->c</h2>": "a", "<h2>R&amp;D < <b>x</b> y</h2>": "R&D < ",
+             "<div/><h2>inside</h2>": "inside", "<h2></h2><h2>second</h2>": "second", "<h2>open < ": "open < "}
+    assert {x: find_lead_headline(page.format(x) if "</h2>" in x else page[:26] + x) for x in cases} == cases
+
+
+def test_snapshot_lines_that_are_hardly_json(spark):
+    lines = {'{"search": "a"} trailing': None, '{"search": "a", "search": "b"}': "b", '{"search": "x"}, {"search": "y"}': None,
+             '{"search": 5}': "", '{"search": ["z"]}': "", "{}": "", "null": None, "": None, "[1]": None, '"s"': None,
+             ' {"a": {"search": "q"}, "search": " \\u00e9 "} ': " é "}
+    rows = [("genericspider_1", i, x) for i, x in enumerate(lines)]
+    found = O.parse_snapshot_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string")).collect()
+    assert {r.line_no: r.search for r in found} == {i: v for i, v in enumerate(lines.values()) if v is not None}
+
+
 def test_snapshot_parsing_and_latest(spark):
     lines = spark.createDataFrame([
         ("genericspider_20220701100000", 1, '{"search": "old"}'),
