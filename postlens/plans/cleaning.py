@@ -16,7 +16,10 @@ from postlens.functions import text as T
 from postlens.functions.html import unescape_html
 from postlens.operators import cleaning as C
 from postlens.operators import store as S
+from postlens.operators.joins import with_known_size
 from postlens.operators.sentiment import label_of, score_texts
+from postlens.session import scratch_path
+from postlens.sources import store as V
 
 
 def raw_landed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,19 +165,26 @@ def project_document(spark: SparkSession, data_dir: str) -> DataFrame:
 PROJECT_DOCUMENT_SQL = f"SELECT _id, full_text FROM ({CLEAN_TEXT_SQL})"
 
 
-def clean_and_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(_id, full_text, target)``: one cleaned, labelled row per landed post id."""
+def clean_and_label(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """``(_id, full_text, target)``: one cleaned, labelled row per landed post id, upserted into
+    the labelled store at ``store_root`` (a new one by default)."""
     lexicon, modifiers = word_lists(spark, data_dir)
-    return S.clean_and_label(raw_landed(spark, data_dir), lexicon, modifiers)
+    rows = with_known_size(S.clean_and_label(raw_landed(spark, data_dir), lexicon, modifiers))
+    V.upsert_into_store(spark, store_root or scratch_path(spark, "labelled-store"), rows)
+    return rows
 
 
-def refresh_labelled_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled store after upserting this run's labelled landed posts."""
+def refresh_labelled_store(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """The labelled store after upserting this run's labelled landed posts, written as a new version.
+
+    A store without a version starts as the folder's labelled posts.
+    """
     lexicon, modifiers = word_lists(spark, data_dir)
-    # Cached: the upsert reads the new rows twice (keys, then rows).
-    new_rows = S.clean_and_label(raw_landed(spark, data_dir), lexicon, modifiers).cache()
-    stored = tb.read_table(spark, data_dir, tb.LABELLED_POSTS).select(*S.STORE_COLUMNS)
-    return S.upsert(stored, new_rows)
+    store_root = store_root or scratch_path(spark, "labelled-store")
+    new_rows = with_known_size(S.clean_and_label(raw_landed(spark, data_dir), lexicon, modifiers))
+    V.upsert_into_store(spark, store_root, new_rows,
+                        initial=tb.read_table(spark, data_dir, tb.LABELLED_POSTS).select(*S.STORE_COLUMNS))
+    return V.read_store(spark, store_root)
 
 
 # --- scoring of stored text --------------------------------------------------

@@ -31,7 +31,10 @@ from postlens import tables as tb
 from postlens.operators import search as Q
 from postlens.operators import store as S
 from postlens.operators import topics as O
+from postlens.operators.joins import with_known_size
+from postlens.plans.landing import run_stamp
 from postlens.plans.learning import evaluated
+from postlens.session import has_files
 from postlens.sources import pages as P
 from postlens.sources import snapshots
 from postlens.sources import store as V
@@ -39,10 +42,6 @@ from postlens.sources import store as V
 CURSOR_SCHEMA = "search STRING, newest_id BIGINT, saved_at TIMESTAMP"
 
 
-def utc_stamp(now: datetime | None = None) -> str:
-    return (now or datetime.now(timezone.utc)).strftime("%Y%m%d%H%M%S")
-
-
 def extract_topics_run(spark: SparkSession, news_pages: DataFrame, snapshot_root: str,
                        site: str = O.DEFAULT_SITE) -> DataFrame:
     """Write the site's headline topics as snapshots; returns the topic rows.
@@ -63,7 +62,7 @@ def download_run(spark: SparkSession, snapshot_root: str, posts: DataFrame, curs
     table. A run that stops before saving cursors lands the same pages again
     on restart (under a new stamp); one that saved them resumes after them.
     """
-    stamp = stamp or utc_stamp()
+    stamp = stamp or run_stamp()
     written = snapshots.read_topics(spark, snapshot_root).select(F.col("stamp").cast("bigint").alias("stamp"),
                                                                  "search")
     topics = O.latest_topics(written).select("search")
@@ -73,11 +72,10 @@ def download_run(spark: SparkSession, snapshot_root: str, posts: DataFrame, curs
                                                       F.lit(None).cast("string").alias("screen_name")))
     fields = ("created_at", "full_text", "id_str", "lang", "user")
     matches = Q.match_topics(english.select("id", *fields), topics, carry=fields)
-    cursors = spark.read.schema(CURSOR_SCHEMA).parquet(cursor_root) if _exists(spark, cursor_root) \
+    cursors = spark.read.schema(CURSOR_SCHEMA).parquet(cursor_root) if has_files(spark, cursor_root) \
         else spark.createDataFrame([], CURSOR_SCHEMA)
     paged = Q.paginate(Q.posts_since(matches, cursors.select("search", "newest_id"))).cache()
-    landed = paged.select(F.concat(F.lit("tweets_"), F.lit(stamp), F.lit("_"), F.col("page").cast("string"),
-                                   F.lit(".json")).alias("file_name"), "search", "seq", "id", *fields)
+    landed = paged.select(F.lit(f"tweets_{stamp}.json").alias("file_name"), "search", "page", "seq", "id", *fields)
     P.write_post_pages(landed, landing_root, stamp)
     saved_at = datetime.strptime(stamp, "%Y%m%d%H%M%S").replace(tzinfo=timezone.utc)
     new_cursors = paged.groupBy("search").agg(F.max("id").alias("newest_id")).withColumn(
@@ -86,12 +84,6 @@ def download_run(spark: SparkSession, snapshot_root: str, posts: DataFrame, curs
     return paged.select("search", "page", "seq", "id", "created_at", "full_text")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def label_run(spark: SparkSession, page_pattern: str, store_root: str, lexicon: DataFrame, modifiers: DataFrame,
               initial_store: DataFrame | None = None) -> int:
     """Clean and label every post of the page files matching ``page_pattern``
@@ -100,7 +92,8 @@ def label_run(spark: SparkSession, page_pattern: str, store_root: str, lexicon:
     Rerunning over the same files leaves the store's content unchanged.
     """
     raw = P.read_posts(spark, page_pattern)
-    return V.upsert_into_store(spark, store_root, S.clean_and_label(raw, lexicon, modifiers), initial=initial_store)
+    return V.upsert_into_store(spark, store_root, with_known_size(S.clean_and_label(raw, lexicon, modifiers)),
+                               initial=initial_store)
 
 
 def topic_sentiment_run(spark: SparkSession, news_pages: DataFrame, posts: DataFrame, store_root: str,
@@ -111,10 +104,9 @@ def topic_sentiment_run(spark: SparkSession, news_pages: DataFrame, posts: DataF
     topics = O.extract_topics(news_pages, site).select("search").where(O.has_text("search")).distinct()
     english = Q.filter_language(posts)
     kept = Q.newest_matches(Q.match_topics(english.select("id", "full_text"), topics), k).select("search", "id")
-    # Kept pairs are at most k per topic and are read twice (ids to label, then the join back).
-    kept = kept.cache()
+    kept = with_known_size(kept)  # read twice: ids to label, then the join back
     raw = english.select("id", "created_at", "full_text").join(kept.select("id").distinct(), "id", "left_semi")
-    labelled = S.clean_and_label(raw, lexicon, modifiers).cache()
+    labelled = with_known_size(S.clean_and_label(raw, lexicon, modifiers))
     V.upsert_into_store(spark, store_root, labelled, initial=initial_store)
     return kept.join(labelled, kept["id"] == labelled["_id"]).select("search", "_id", "full_text", "target")
 

@@ -16,7 +16,6 @@ one ended, under a new number.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from postlens import tables as tb
 from postlens.operators import search as Q
 from postlens.operators import topics as O
 from postlens.operators.store import STORE_COLUMNS
+from postlens.plans.landing import run_stamp
 from postlens.session import scratch_path
 from postlens.sources import pages, snapshots
 from postlens.sources.labelled import LabelledStore
@@ -79,7 +79,7 @@ def scheduled_run(spark: SparkSession, tables: Mapping[str, DataFrame], root: st
     ``root`` starts; later runs continue from the last published one. Without a topic that can be searched the run stops:
     nothing lands, and the store stays as it is. A run that finds no new posts leaves the store as it is, too.
     """
-    stamp = stamp or datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S")
+    stamp = stamp or run_stamp()
     begun = run_folders(spark, root)
     published = {n for n, done in begun.items() if done}
     run = max(begun, default=-1) + 1

@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from postlens import tables as tb
 from postlens.operators import search as O
 from postlens.operators import store as S
+from postlens.operators.joins import with_known_size
 from postlens.operators.topics import latest_topics
 from postlens.plans import topics as topic_plans
 from postlens.plans.cleaning import word_lists
+from postlens.plans.landing import run_stamp
 from postlens.plans.topics import WHITESPACE_CLASS_SQL
+from postlens.session import has_files, scratch_path
+from postlens.sources import pages as P
+from postlens.sources import store as V
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,33 +77,40 @@ def topic_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.topic_post_counts(topics, posts(spark, data_dir).select("id", "full_text", "lang"))
 
 
-def download_topic_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def download_topic_posts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """``(search, page, seq, id, created_at, full_text)``: what one download run lands.
 
     Topics are the newest snapshot's; each topic's English matches newer than
-    its saved cursor are paged by 100, newest first.
+    its saved cursor are paged by 100, newest first. The pages land as files
+    under ``root/pages``, and the topics' new cursors are saved in
+    ``root/cursors``, from where a restarted run resumes.
     """
+    root, stamp = root or scratch_path(spark, "download"), run_stamp()
     topics = latest_topics(topic_plans.topic_rows(spark, data_dir)).select("search")
     cursors = tb.read_table(spark, data_dir, tb.TOPIC_CURSORS).select("search", "newest_id")
-    pages = O.new_pages(posts(spark, data_dir).select("id", "created_at", "full_text", "lang"), topics, cursors)
-    return pages.drop("lang")
+    if has_files(spark, f"{root}/cursors"):
+        cursors = cursors.unionByName(spark.read.parquet(f"{root}/cursors").select("search", "newest_id"))
+    user = F.struct(F.col("user_id").alias("id"), F.lit(None).cast("string").alias("screen_name")).alias("user")
+    found = with_known_size(O.new_pages(posts(spark, data_dir).select("id", "id_str", "created_at", "full_text", "lang", user),
+                                        topics, cursors))
+    P.write_post_pages(found.withColumn("file_name", F.lit(f"tweets_{stamp}.json")), f"{root}/pages", stamp)
+    found.groupBy("search").agg(F.max("id").alias("newest_id")).write.mode("append").parquet(f"{root}/cursors")
+    return found.select("search", "page", "seq", "id", "created_at", "full_text")
 
 
-def topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_sentiment(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """``(search, _id, full_text, target)``: news pages to topics to each topic's
-    100 newest English posts, cleaned and labelled, in one plan.
+    100 newest English posts, cleaned and labelled, and upserted into the store.
 
     Posts kept for several topics are cleaned and labelled once, then joined
     back to their topics.
     """
     topics = topic_plans.topics_from_pages(spark, data_dir)
     english = english_posts(spark, data_dir)
-    kept = O.newest_matches(O.match_topics(english.select("id", "full_text"), topics)).select("search", "id")
-    # Kept pairs are at most k per topic and are read twice (ids to label, then the join back).
-    kept = kept.cache()
+    kept = with_known_size(O.newest_matches(O.match_topics(english.select("id", "full_text"), topics)).select("search", "id"))
     raw = english.select("id", "created_at", "full_text").join(kept.select("id").distinct(), "id", "left_semi")
-    lexicon, modifiers = word_lists(spark, data_dir)
-    labelled = S.clean_and_label(raw, lexicon, modifiers)
+    labelled = with_known_size(S.clean_and_label(raw, *word_lists(spark, data_dir)))
+    V.upsert_into_store(spark, store_root or scratch_path(spark, "labelled-store"), labelled)
     return (kept.join(labelled, kept["id"] == labelled["_id"])
             .select("search", "_id", "full_text", "target"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens import tables as tb
 from postlens.operators import topics as O
+from postlens.operators.joins import with_known_size
 from postlens.session import scratch_path
 from postlens.sources import snapshots as snap
 
@@ -47,9 +48,12 @@ def headline_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.headline_topics(news_pages(spark, data_dir).select("page_id", "html"))
 
 
-def extract_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(page_id, fetched_at, stamp, search)`` of the configured site's pages."""
-    return O.extract_topics(news_pages(spark, data_dir))
+def extract_topics(spark: SparkSession, data_dir: str, snapshot_root: str | None = None) -> DataFrame:
+    """``(page_id, fetched_at, stamp, search)`` of the configured site's pages, written as
+    topic snapshots under ``snapshot_root`` (a new folder by default)."""
+    topics = with_known_size(O.extract_topics(news_pages(spark, data_dir)))
+    snap.write_topics(topics, snapshot_root or scratch_path(spark, "topic-snapshots"))
+    return topics
 
 
 def write_topics(spark: SparkSession, data_dir: str) -> DataFrame:

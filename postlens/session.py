@@ -72,3 +72,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder path under the checkpoint root."""
     return f"{checkpoint_root(spark)}/postlens/{label}-{uuid.uuid4().hex}"
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in its store."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)

@@ -63,12 +63,9 @@ def write_version(spark: SparkSession, root: str, rows: DataFrame) -> int:
 def upsert_into_store(spark: SparkSession, root: str, new_rows: DataFrame, key: str = "_id",
                       initial: DataFrame | None = None) -> int:
     """Merge ``new_rows`` into the newest version (or ``initial`` for an empty
-    store) and write the result as a new version."""
+    store) and write the result as a new version. ``new_rows`` are read twice, so
+    pass a saved table."""
     current = read_store(spark, root)
     if current is None:
         current = initial if initial is not None else new_rows.limit(0)
-    new_rows = new_rows.cache()
-    try:
-        return write_version(spark, root, upsert(current, new_rows, key))
-    finally:
-        new_rows.unpersist()
+    return write_version(spark, root, upsert(current, new_rows, key))

@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from postlens.plans import runs
+from postlens.plans import cleaning, runs, search
+from postlens.plans import topics as topic_jobs
+from postlens.sources import pages as P
 from postlens.sources import store as V
 
 
@@ -58,3 +60,18 @@ def test_topic_sentiment_run_upserts(spark, sf001, scratch):
     stored = V.read_store(spark, f"{scratch}/store")
     ids = {r["_id"] for r in out.select("_id").distinct().collect()}
     assert ids and ids == {r["_id"] for r in stored.where(F.col("_id").isin(list(ids))).collect()}
+
+
+def test_jobs_leave_their_files_behind(spark, sf001, scratch):
+    topics = topic_jobs.extract_topics(spark, sf001, f"{scratch}/topics")
+    assert runs.snapshots.read_topics(spark, f"{scratch}/topics").count() == topics.count() > 0
+    first = search.download_topic_posts(spark, sf001, f"{scratch}/download")
+    landed = P.read_page_files(spark, f"{scratch}/download/pages")
+    assert landed.select("search", "id").exceptAll(first.select("search", "id")).count() == 0 < landed.count() == first.count()
+    assert search.download_topic_posts(spark, sf001, f"{scratch}/download").count() == 0  # the saved cursors hold
+    rows = cleaning.clean_and_label(spark, sf001, f"{scratch}/store")
+    assert V.read_store(spark, f"{scratch}/store").exceptAll(rows).count() == 0 < rows.count()
+    store = cleaning.refresh_labelled_store(spark, sf001, f"{scratch}/refreshed")
+    again = cleaning.refresh_labelled_store(spark, sf001, f"{scratch}/refreshed")
+    assert V.list_versions(spark, f"{scratch}/refreshed")[1] == [0, 1]
+    assert again.exceptAll(store).count() == 0 and again.count() == store.count()
