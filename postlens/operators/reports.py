@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import text as T
+from postlens.operators.joins import with_known_size
 
 
 def _word_counts(posts: DataFrame, extract, name: str, marker: str, uses: str = "n_uses") -> DataFrame:
@@ -88,10 +89,14 @@ def author_activity(posts: DataFrame) -> DataFrame:
 def duplicate_texts(posts: DataFrame) -> DataFrame:
     """``(full_text, n_ids, min_id, max_id, n_authors)`` for texts posted under
     at least two ids (exact comparison; NULL and '' excluded)."""
-    groups = (posts.where(F.col("full_text").isNotNull() & (F.col("full_text") != ""))
-              .groupBy("full_text").agg(F.count_distinct("id").alias("n_ids"), F.min("id").alias("min_id"),
-                                        F.max("id").alias("max_id"), F.count_distinct("user_id").alias("n_authors")))
-    return groups.where(F.col("n_ids") >= 2)
+    digest = F.unhex(F.sha2("full_text", 256)).alias("text")  # texts themselves are fetched for the result only
+    written = posts.where(F.col("full_text") != "")
+    ids = (written.select(digest, "id").distinct().groupBy("text")
+           .agg(F.count("id").alias("n_ids"), F.min("id").alias("min_id"), F.max("id").alias("max_id")).where("n_ids >= 2"))
+    authors = written.select(digest, "user_id").distinct().groupBy("text").agg(F.count("user_id").alias("n_authors"))
+    texts = written.select(digest, F.col("id").alias("min_id"), "full_text")
+    return (with_known_size(ids.join(authors, "text")).join(texts, ["text", "min_id"]).dropDuplicates(["text"])
+            .select("full_text", "n_ids", "min_id", "max_id", "n_authors"))
 
 
 def label_counts(label: str = "target") -> list:

@@ -17,6 +17,10 @@ ICWSM 2014), restricted to the rules that can fire on cleaned text:
    ``P + N + Z``, rounded half up to 3 places; ``compound = s / sqrt(s^2 + 15)``
    with ``s = sum(v)``, rounded to 4. No tokens gives zeros, NULL text NULLs.
 
+With ``phrases``, some words are scored together: 'never so' and 'never this'
+before a word intensify it instead of negating it, 'least' negates the next word
+unless 'at' or 'very' stands before it, and 'kind' in 'kind of' has no valence.
+
 The lexicon and the modifiers are tables, so a user can load the published
 word list. Plan: one ``posexplode`` of the token arrays, one left join to the
 (size-checked, broadcast) word table, ``lag`` over a window for the context
@@ -42,6 +46,9 @@ VALENCE = "decimal(18,12)"
 DISTANCE_SCALES = (Decimal("1"), Decimal("0.95"), Decimal("0.9"))
 # Factor for valences before the first contrast word.
 BEFORE_CONTRAST = Decimal("0.5")
+# Factors of 'never so' and 'never this' by the distance of 'never', and of 'least'.
+NEVER_SO = {2: Decimal("1.5"), 3: Decimal("1.25")}
+LEAST = Decimal("-0.74")
 # Normalisation constant of the compound score.
 COMPOUND_ALPHA = 15.0
 DEFAULT_THRESHOLD = 0.05
@@ -73,7 +80,8 @@ def _dec(c: Column) -> Column:
 
 def score_texts(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame, keys: list[str],
                 text_col: str = "full_text", keep_text: bool = False,
-                before_contrast: Decimal = BEFORE_CONTRAST, partitioned: bool = False) -> DataFrame:
+                before_contrast: Decimal = BEFORE_CONTRAST, partitioned: bool = False,
+                phrases: bool = False) -> DataFrame:
     """Score the text of each row of ``texts`` (unique on ``keys``).
 
     Returns ``keys + [pos, neg, neu, compound]`` (doubles), plus the text column
@@ -102,7 +110,13 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame, keys
         context += [F.lag(F.col("v0").isNull(), d).over(ordered).alias(f"_out{d}"),
                     F.lag("kind", d).over(ordered).alias(f"_kind{d}"),
                     F.lag("weight", d).over(ordered).cast("decimal(10,6)").alias(f"_w{d}")]
-    valued = rows.select(*keys, "pos", "_null", "_text", F.col("v0").alias("v"), *context)
+        if phrases:
+            context.append(F.lag("tok", d).over(ordered).alias(f"_tok{d}"))
+    own = F.col("v0")
+    if phrases:
+        kind_of = (F.col("tok") == "kind") & F.coalesce(F.lead("tok").over(ordered) == "of", F.lit(False))
+        own = F.when(~kind_of, own)
+    valued = rows.select(*keys, "pos", "_null", "_text", own.alias("v"), *context)
     # One projection per rule keeps each step's expression small.
     v = F.col("v")
     for d, scale in enumerate(DISTANCE_SCALES, start=1):
@@ -111,7 +125,14 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame, keys
         boosted = _dec(v + _dec(F.lit(scale) * F.col(f"_w{d}")) * sign)
         valued = valued.withColumn("v", F.when(applies & (F.col(f"_kind{d}") == BOOSTER), boosted).otherwise(v))
         negated = _dec(v * F.col(f"_w{d}"))
-        valued = valued.withColumn("v", F.when(applies & (F.col(f"_kind{d}") == NEGATOR), negated).otherwise(v))
+        changed = F.when(applies & (F.col(f"_kind{d}") == NEGATOR), negated)
+        if phrases and d in NEVER_SO:
+            never_so = applies & (F.col(f"_tok{d}") == "never") & F.col(f"_tok{d - 1}").isin("so", "this")
+            changed = F.when(never_so, _dec(v * F.lit(NEVER_SO[d]))).when(applies & (F.col(f"_kind{d}") == NEGATOR), negated)
+        valued = valued.withColumn("v", changed.otherwise(v))
+    if phrases:
+        least = (F.col("_tok1") == "least") & F.col("_out1") & ~F.coalesce(F.col("_tok2").isin("at", "very"), F.lit(False))
+        valued = valued.withColumn("v", F.when(least, _dec(v * F.lit(LEAST))).otherwise(v))
     contrast = F.col("_contrast")
     valued = valued.withColumn(
         "v", F.when(contrast.isNull(), v)
@@ -158,9 +179,17 @@ def label_of(pos: Column, neg: Column, threshold: float = DEFAULT_THRESHOLD) ->
             .otherwise(F.lit(0))).cast("int")
 
 
+def phrase_label_changes(labelled: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """``(_id, full_text, target, phrase_target)``: labelled posts whose label changes when phrases are scored together."""
+    some = labelled.where(F.col("full_text").rlike(r"\b(never|least|kind)\b"))
+    again = label_texts(some, lexicon, modifiers, ["_id", "target"], label_col="phrase_target", phrases=True)
+    return again.where("phrase_target != target").select("_id", "full_text", "target", "phrase_target")
+
+
 def label_texts(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame, keys: list[str],
                 text_col: str = "full_text", threshold: float = DEFAULT_THRESHOLD,
-                label_col: str = "target", partitioned: bool = False) -> DataFrame:
+                label_col: str = "target", partitioned: bool = False, phrases: bool = False) -> DataFrame:
     """``keys + [text_col, label_col]``: each text with its sentiment label."""
-    scored = score_texts(texts, lexicon, modifiers, keys, text_col, keep_text=True, partitioned=partitioned)
+    scored = score_texts(texts, lexicon, modifiers, keys, text_col, keep_text=True, partitioned=partitioned,
+                         phrases=phrases)
     return scored.select(*keys, text_col, label_of(F.col("pos"), F.col("neg"), threshold).alias(label_col))

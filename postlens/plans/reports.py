@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens import tables as tb
 from postlens.operators import approx as A
 from postlens.operators import reports as R
 from postlens.operators import store as S
 from postlens.operators.cleaning import clean_text as clean
+from postlens.operators.joins import with_known_size
+from postlens.operators.sentiment import phrase_label_changes as changes_by_phrases
 from postlens.plans.cleaning import CLEAN_TEXT_SQL, raw_landed, word_lists
 from postlens.plans import search as search_plans
 from postlens.plans import topics as topic_plans
@@ -115,11 +118,18 @@ def lexicon_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored texts against a fresh cleaning of their landed copies, by age of the id in days."""
-    lexicon, modifiers = word_lists(spark, data_dir)
-    fresh = S.clean_and_label(raw_landed(spark, data_dir), lexicon, modifiers).select("_id", "full_text")
+    fresh = clean(raw_landed(spark, data_dir)).groupBy("_id").agg(F.min("full_text").alias("full_text"))  # as the store keeps it
     return R.store_staleness(tb.read_table(spark, data_dir, tb.LABELLED_POSTS), landed(spark, data_dir).select("id"), fresh)
 
 
+def phrase_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(_id, full_text, target, phrase_target)``: landed posts that scoring phrases such as 'never so good' as a whole
+    would label otherwise, to look at before that is switched on."""
+    lexicon, modifiers = word_lists(spark, data_dir)
+    labelled = with_known_size(S.clean_and_label(raw_landed(spark, data_dir), lexicon, modifiers))
+    return changes_by_phrases(labelled, lexicon, modifiers)
+
+
 def topic_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of topics of one snapshot that match the same English posts."""
     return R.topic_overlap(topic_plans.valid_topics(spark, data_dir), search_plans.english_matches(spark, data_dir))

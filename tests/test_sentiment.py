@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from postlens.operators.sentiment import label_of, label_texts, score_texts
+from postlens.operators.sentiment import label_of, label_texts, phrase_label_changes, score_texts
 
 # A made-up lexicon and modifier list for the cases below.
 LEXICON = [("great", 3.0), ("best", 3.0), ("love", 3.0), ("good", 2.0), ("bad", -2.0), ("stupid", -2.0),
@@ -111,3 +111,19 @@ def test_label_threshold_is_a_parameter(spark):
     from pyspark.sql import functions as F
     labels = [r[0] for r in df.select(label_of(F.col("pos"), F.col("neg"), 0.25)).collect()]
     assert labels == [0, 1, 0]
+
+
+def test_phrases_scored_as_a_whole(spark):
+    lexicon, modifiers = tables(spark, LEXICON + [("kind", 2.0)], MODIFIERS + [("so", "booster", 0.293)])
+    # Made-up texts with their labels, without and with phrases.
+    cases = {"never so good": (-1, 1), "never this good": (-1, 1), "never so bad": (1, -1), "never so very good": (-1, 1),
+             "least good": (1, -1), "at least good": (1, 1), "very least good": (1, 1), "never good": (-1, -1),
+             "never x so good": (-1, 1), "kind of day": (1, 0), "kind a of day": (1, 0), "kind day": (1, 1), "so good never": (1, 1),
+             "never was so good": (-1, -1), "of kind": (1, 1), "": (0, 0)}
+    texts = spark.createDataFrame(list(enumerate(cases)), "_id BIGINT, full_text STRING")
+    plain = label_texts(texts, lexicon, modifiers, ["_id"])
+    assert {r.full_text: r.target for r in plain.collect()} == {t: a for t, (a, _) in cases.items()}
+    whole = label_texts(texts, lexicon, modifiers, ["_id"], phrases=True)
+    assert {r.full_text: r.target for r in whole.collect()} == {t: b for t, (_, b) in cases.items()}
+    changed = phrase_label_changes(plain, lexicon, modifiers)
+    assert {r.full_text: (r.target, r.phrase_target) for r in changed.collect()} == {t: x for t, x in cases.items() if x[0] != x[1]}
