@@ -16,6 +16,7 @@ from postlens.plans.landing import run_stamp
 from postlens.plans.topics import WHITESPACE_CLASS_SQL
 from postlens.session import has_files, scratch_path
 from postlens.sources import pages as P
+from postlens.sources import search_index
 from postlens.sources import store as V
 
 
@@ -38,6 +39,16 @@ def search_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.match_topics(posts(spark, data_dir).select("id", "full_text"), topics)
 
 
+def build_search_index(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """``(term, id, day, lang)``: the saved index of the posts that mention each word, extended by the folder's posts.
+
+    A run every minute then searches its own topics' terms and the newest days (``sources.search_index``).
+    """
+    root = root or scratch_path(spark, "search-index")
+    search_index.extend_index(posts(spark, data_dir).select("id", "full_text", "lang"), root)
+    return search_index.read_index(spark, root).select("term", "id", "day", "lang")
+
+
 def english_matches(spark: SparkSession, data_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:
     topics = topic_plans.distinct_valid_topics(spark, data_dir)
     return O.match_topics(english_posts(spark, data_dir).select("id", "full_text", *carry), topics, carry)
