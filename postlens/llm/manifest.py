@@ -148,8 +148,9 @@ def proved(docs: DataFrame, fields: Sequence[str], group: str = "lang", key: str
     leaves = (order.join(own, F.col("group").eqNullSafe(F.col("g")))
               .select("tree", (F.col("rank") - F.col("first")).alias("place"), "key", "leaf", "carried"))
     found = _proved(leaves, fanout, block_leaves).withColumnRenamed("root", "subroot")
-    subroots = saved(found.where("place = 0").select(F.lit(0).alias("top"), (F.col("tree") - 1).alias("place"), _text(F.col("subroot")).alias("leaf")))
-    top = _proved(subroots.withColumnRenamed("top", "tree"), fanout, block_leaves)
+    subroots = saved(found.where("place = 0").select(
+        F.lit(0).alias("tree"), (F.col("tree") - 1).alias("place"), _text(F.col("subroot")).alias("leaf")))
+    top = _proved(subroots, fanout, block_leaves)
     top = saved(top.select((F.col("place") + 1).alias("tree"), "root", F.col("proof").alias("rest")))
     return (found.join(top, "tree")
             .select(F.col("key").alias(key), "leaf", _text(F.col("subroot")).alias("subroot"), _text(F.col("root")).alias("root"),

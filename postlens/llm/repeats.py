@@ -220,9 +220,11 @@ def without_repeats(docs: DataFrame, window: int = 20, counts: str | None = "rep
     """Cut every word that lies in a run of `window` words which also starts earlier in the collection.
 
     Earlier means a smaller doc_id, or the same document and a smaller position; all runs are judged on the
-    input. Rows of one doc_id follow each other in a fixed order of their texts, so the first of equal rows keeps its text. Returns the input's columns with the text cut, and the struct `counts` (n_words, n_removed), if it is
-    to have a name; a column of that name is replaced. Words keep the white space that follows them, and a text without repeats stays
-    as it is. Null texts stay null, with no words. Rows with a null doc_id stay unchanged and are compared with nothing.
+    input. Rows of one doc_id follow each other in a fixed order of their texts, so the first of equal rows keeps its
+    text. Returns the input's columns with the text cut, and the struct `counts` (n_words, n_removed), if it is to have
+    a name; a column of that name is replaced. Words keep the white space that follows them, and a text without repeats
+    stays as it is. Null texts stay null, with no words. Rows with a null doc_id stay unchanged and are compared with
+    nothing.
     """
     names = [c for c in docs.columns if c != counts]
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("doc"), "doc_id")
