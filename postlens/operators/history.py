@@ -27,12 +27,14 @@ def next_run(matches: DataFrame, runs: DataFrame) -> DataFrame:
     hours = both.where("page_id is not null").groupBy("search", "hour").agg(
         F.min(F.struct("at", "page_id"))["page_id"].alias("first"))
     hours = both.select("search", "hour").distinct().join(hours, ["search", "hour"], "left")
-    later = Window.partitionBy("search").orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
-    hours = hours.select("search", "hour", F.first("first", ignorenulls=True).over(later).alias("next_hours"))
+    # Both windows go backwards in time: Spark carries on a frame that starts at the first row, but goes through one
+    # that ends at the last row again for every row.
+    later = Window.partitionBy("search").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("search", "hour", F.last("first", ignorenulls=True).over(later).alias("next_hours"))
     # A post created at the very time of a run is fetched by it.
-    following = (Window.partitionBy("search", "hour").orderBy("at", F.col("page_id").isNotNull(), "page_id")
-                 .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    found = both.withColumn("in_hour", F.first("page_id", ignorenulls=True).over(following)).where("id is not null")
+    following = (Window.partitionBy("search", "hour").orderBy(F.desc("at"), F.col("page_id").isNotNull().desc(), F.desc("page_id"))
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = both.withColumn("in_hour", F.last("page_id", ignorenulls=True).over(following)).where("id is not null")
     return (found.join(hours, ["search", "hour"]).select("search", "id", F.coalesce("in_hour", "next_hours").alias("page_id"))
             .where("page_id is not null"))
 

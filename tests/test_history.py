@@ -69,3 +69,11 @@ def test_retweet_reach_equals_its_statement(spark, sf001):
     found = plans.retweet_reach(spark, sf001)
     assert rows_of(found.drop("target")) == sql_rows(duck(sf001), plans.RETWEETS_BY_ORIGINAL_SQL)
     assert len(Counter(r.target for r in found.collect())) > 2
+
+
+def test_no_post_goes_through_all_later_ones(spark):
+    # For a frame that ends at the last row, Spark goes through the rest of the hour again for each post.
+    matches = spark.createDataFrame([("a", 1 << 60)], "search string, id long")
+    runs = spark.createDataFrame([(1, "a")], "page_id long, search string").withColumn("fetched_at", F.current_timestamp())
+    found = H.next_run(matches, runs)
+    assert "unboundedfollowing" not in found._jdf.queryExecution().toString().lower()
