@@ -1,9 +1,12 @@
 """Headlines, snapshots, search and paging."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from postlens.functions.html import find_lead_headline
+from postlens.operators import reports as R
 from postlens.operators import search as Q
 from postlens.operators import topics as O
 
@@ -139,3 +142,12 @@ def test_no_cartesian_product_in_search_plan(spark, sf001):
     from postlens.plans import search
     plan = search.topic_sentiment(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_overlap_pairs_topics_where_their_posts_lie(spark):
+    topics = spark.createDataFrame([(1, "a"), (1, "b"), (1, "c"), (2, "b"), (2, "a"), (2, "b"), (3, "d")], "stamp long, search string")
+    matches = spark.createDataFrame([("a", 1), ("b", 1), ("b", 1), ("a", 2), ("b", 2), ("c", 2), ("b", 3), ("d", 1)], "search string, id long")
+    found = R.topic_overlap(topics, matches)
+    assert sorted(map(tuple, found.collect())) == [(1, "a", "b", 2, 2, 3), (1, "a", "c", 1, 2, 1), (1, "b", "c", 1, 3, 1), (2, "a", "b", 2, 2, 3)]
+    # Joined by post, each match would be copied for every topic that ever stood beside its own.
+    assert not re.search(r"Join \[[^\]]*\bid#", found._jdf.queryExecution().executedPlan().toString())
