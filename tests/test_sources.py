@@ -87,3 +87,10 @@ def test_versioned_table_reads_only_earlier_batches(spark, scratch):
     assert [r["x"] for r in table.read_before(1).collect()] == [1]
     assert [r["x"] for r in table.read_latest().collect()] == [2]
     assert table.read_before(0).count() == 0
+
+
+def test_several_tasks_write_the_snapshots(spark, scratch):
+    topics = spark.range(40).selectExpr("cast(20260101000000 + id as string) as stamp", "'x' as search")
+    snapshots.write_topics(topics, f"{scratch}/topics")
+    files = [f for _, _, names in os.walk(f"{scratch}/topics") for f in names if f.startswith("part-")]
+    assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 1
