@@ -17,7 +17,11 @@ from postlens.session import scratch_path
 from postlens.streaming import jobs as J
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+#: Bytes of files that one micro-batch reads. Each batch looks up what earlier ones kept, so a backlog goes in few.
+BATCH_BYTES = 4 << 30
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """A file stream over one table of the folder, with the table's schema.
 
     The table may be one file or a folder of part files; parts added to the
@@ -28,7 +32,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     # As a pattern that only the table's own path matches, a single file is
     # accepted like a folder.
     pattern = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
 
 def label_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators import store as S
 from postlens.operators.topics import latest_topics, parse_snapshot_lines
+from postlens.plans import streams as plans
 from postlens.sources import pages
 from postlens.sources.changes import ChangeLog, newest_by
 from postlens.streaming import jobs as J
@@ -147,3 +148,23 @@ def test_label_stream_from_page_files(spark, odd, scratch):
                            lexicon, modifiers)
     batch = S.upsert(initial, S.clean_and_label(landed.select("id", "created_at", "full_text"), lexicon, modifiers))
     assert sorted(map(tuple, store.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_a_backlog_of_many_files_goes_in_few_batches(spark, scratch):
+    rows = spark.range(6).selectExpr("'f' as file_name", "'t' as search", "id", "'x' as created_at", "'a' as full_text")
+    rows.repartition(3).write.parquet(f"{scratch}/landed_posts.parquet")
+
+    def batches(name, **options):
+        seen = []
+        J.run(plans.table_stream(spark, scratch, "landed_posts", **options), f"{scratch}/{name}", sink=lambda _, batch: seen.append(batch))
+        return seen
+
+    assert batches("whole") == [0] and batches("bounded", bytes_per_batch=1) == [0, 1, 2]
+
+
+def test_no_post_of_a_backlog_is_late(spark, scratch):
+    # Made-up posts, the newest in the file that is read first.
+    for second in (9000, 5000, 1000):
+        rows = spark.createDataFrame([(second, at(second), "a")], "id BIGINT, created_at STRING, full_text STRING")
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/landed_posts.parquet")
+    assert sorted(r.id for r in plans.watermarked_posts(spark, scratch).collect()) == [1000, 5000, 9000]
