@@ -245,6 +245,14 @@ def test_mix_meets_its_targets(docs, rows):
     assert order == sorted(order) == sorted(p for r in plan for p in r.positions)
 
 
+def test_places_number_the_training_order(docs):
+    plan = mixing.with_places(mixing.planned(docs)).collect()
+    assert len(plan) == docs.count()
+    uses = sorted((place, position) for r in plan for place, position in zip(r.places, sorted(r.positions), strict=True))
+    assert [place for place, _ in uses] == list(range(1, len(uses) + 1))
+    assert [position for _, position in uses] == sorted(position for _, position in uses)
+
+
 def test_schedules_move_sources_in_time(spark):
     docs = spark.range(4000).selectExpr("id as doc_id", "'a b c' as text", "if(id % 2 = 0, 'early', 'late') as source")
     early, late = ((0.0, 2.0), (1.0, 0.01)), ((0.0, 0.01), (1.0, 2.0))
