@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from postlens.operators.store import upsert
-from postlens.sources import pages, snapshots, store
+from postlens.sources import pages, small_files, snapshots, store
 from postlens.sources.versions import VersionedTable
 
 
@@ -94,3 +94,29 @@ def test_several_tasks_write_the_snapshots(spark, scratch):
     snapshots.write_topics(topics, f"{scratch}/topics")
     files = [f for _, _, names in os.walk(f"{scratch}/topics") for f in names if f.startswith("part-")]
     assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 1
+
+
+def files_of(folder):
+    return sorted(os.path.relpath(os.path.join(d, f), folder) for d, _, names in os.walk(folder) for f in names)
+
+
+def test_small_files_appear_together_and_add_to_a_folder(spark, scratch):
+    import pytest
+    lines = spark.createDataFrame([("a", "1", "x"), ("a", "1", "été"), ("b", "1", "z")], "folder STRING, name STRING, line STRING").coalesce(1)
+    small_files.write_files(lines, scratch)
+    small_files.write_files(lines.select("folder", F.lit("2").alias("name"), "line"), scratch)
+    assert files_of(scratch) == ["a/1", "a/2", "b/1", "b/2"]
+    with open(f"{scratch}/a/2", encoding="utf-8") as file:
+        assert file.read() == "x\nété\n"
+    with pytest.raises(Exception):
+        small_files.write_files(lines.select("folder", F.lit("3").alias("name"), F.expr("if(line = 'z', raise_error('stop'), line)").alias("line")), scratch)
+    assert files_of(scratch) == ["a/1", "a/2", "b/1", "b/2"]
+
+
+def test_a_page_is_one_file(spark, scratch):
+    # Made-up posts on pages of five; one page was landed twice.
+    landed = spark.range(20).union(spark.range(5)).selectExpr(
+        "concat('f', id div 5) as file_name", "'t' as search", "cast(id % 5 as int) as seq", "id", "string(id) as id_str", "'x' as created_at",
+        "concat('a\\n\"é', id) as full_text", "'en' as lang", "struct(id, 'u' as screen_name) as user")
+    pages.write_post_pages(landed, scratch, "20260101000000")
+    assert len(os.listdir(f"{scratch}/stamp=20260101000000")) == 5
