@@ -120,3 +120,4 @@ def test_a_page_is_one_file(spark, scratch):
         "concat('a\\n\"é', id) as full_text", "'en' as lang", "struct(id, 'u' as screen_name) as user")
     pages.write_post_pages(landed, scratch, "20260101000000")
     assert len(os.listdir(f"{scratch}/stamp=20260101000000")) == 5
+    assert pages.read_posts(spark, f"{scratch}/stamp=*").count() == landed.count()
