@@ -121,3 +121,10 @@ def test_a_page_is_one_file(spark, scratch):
     pages.write_post_pages(landed, scratch, "20260101000000")
     assert len(os.listdir(f"{scratch}/stamp=20260101000000")) == 5
     assert pages.read_posts(spark, f"{scratch}/stamp=*").count() == landed.count()
+
+
+def test_a_snapshot_is_one_file(spark, scratch):
+    topics = spark.createDataFrame([("20260101000000", "a"), ("20260101000000", None), (None, "b")], "stamp STRING, search STRING")
+    snapshots.write_topics(topics, f"{scratch}/topics")
+    assert [f.split("/")[0] for f in files_of(f"{scratch}/topics")] == ["stamp=20260101000000", "stamp=__HIVE_DEFAULT_PARTITION__"]
+    assert sorted(map(tuple, snapshots.read_topics(spark, f"{scratch}/topics").collect()), key=repr) == sorted(map(tuple, topics.collect()), key=repr)
