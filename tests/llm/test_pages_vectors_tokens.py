@@ -2,10 +2,13 @@
 
 import base64
 import os
+import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from postlens.llm import bpe, pages, token_files, vectors
@@ -158,3 +161,10 @@ def test_bpe_equals_merging_pairs(spark, tmp_path):
     for r in found.collect():
         assert np.frombuffer(r.token_ids, "<u4").tolist() == known.encode_ordinary(r.text or "")
         assert r.n_tokens == len(r.token_ids) // 4 and r.decoded.decode() == (r.text or "")
+
+
+def test_bpe_splits_ascii_texts_alike_with_both_patterns():
+    draw = random.Random(3)
+    for _ in range(20_000):
+        text = "".join(draw.choices("ab1 '\n\t\x1c\x1f\x0b\r.stdlvrem\x00\x7f-", k=12))
+        assert re.findall(bpe.ASCII_PATTERN, text) == regex.findall(bpe.SPLIT_PATTERN, text)
