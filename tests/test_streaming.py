@@ -168,3 +168,17 @@ def test_no_post_of_a_backlog_is_late(spark, scratch):
         rows = spark.createDataFrame([(second, at(second), "a")], "id BIGINT, created_at STRING, full_text STRING")
         rows.coalesce(1).write.mode("append").parquet(f"{scratch}/landed_posts.parquet")
     assert sorted(r.id for r in plans.watermarked_posts(spark, scratch).collect()) == [1000, 5000, 9000]
+
+
+def state_partitions(folder):
+    return {name for path, names, _ in os.walk(folder) if os.path.basename(os.path.dirname(path)) == "state" for name in names if name.isdigit()}
+
+
+def test_topic_counts_over_batches_need_no_state_store(spark, scratch):
+    # Made-up rows, one list a micro-batch.
+    batches = [[("a", 1), ("a", 1), ("b", 1), ("c", None)], [("a", 1), ("a", 2), ("c", None)], [("b", 1), ("c", 3)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, "search STRING, id BIGINT").coalesce(1).write.parquet(f"{scratch}/in/b{i}")
+    counts = J.topic_counts_stream(spark, stream_of(spark, f"{scratch}/in", "search STRING, id BIGINT"), f"{scratch}/out")
+    assert sorted(map(tuple, counts.collect())) == [("a", 4, 2), ("b", 2, 1), ("c", 3, 1)]
+    assert not state_partitions(f"{scratch}/out")
