@@ -182,3 +182,15 @@ def test_topic_counts_over_batches_need_no_state_store(spark, scratch):
     counts = J.topic_counts_stream(spark, stream_of(spark, f"{scratch}/in", "search STRING, id BIGINT"), f"{scratch}/out")
     assert sorted(map(tuple, counts.collect())) == [("a", 4, 2), ("b", 2, 1), ("c", 3, 1)]
     assert not state_partitions(f"{scratch}/out")
+
+
+def test_smaller_copies_replace_hashtags_without_a_state_store(spark, scratch):
+    # Made-up posts, one list a micro-batch.
+    batches = [[(1, "d", "#old b"), (2, None, None)], [(1, "d", "#a"), (1, "d", "#old b"), (2, "d", None)], [(1, "e", "#a"), (3, "d", "#a")]]
+    schema = "id BIGINT, created_at STRING, full_text STRING"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/in/b{i}")
+    posts, tags = J.dedup_posts_stream(spark, stream_of(spark, f"{scratch}/in", schema), f"{scratch}/out", with_hashtags=True)
+    assert sorted(map(tuple, posts.collect())) == [(1, "d", "#a"), (2, "d", None), (3, "d", "#a")]
+    assert sorted(map(tuple, tags.collect())) == [("a", 2, 2)]
+    assert not state_partitions(f"{scratch}/out")
