@@ -194,3 +194,12 @@ def test_smaller_copies_replace_hashtags_without_a_state_store(spark, scratch):
     assert sorted(map(tuple, posts.collect())) == [(1, "d", "#a"), (2, "d", None), (3, "d", "#a")]
     assert sorted(map(tuple, tags.collect())) == [("a", 2, 2)]
     assert not state_partitions(f"{scratch}/out")
+
+
+def test_watermark_state_has_its_own_number_of_partitions(spark, scratch):
+    schema = "id BIGINT, created_at STRING, full_text STRING"
+    spark.createDataFrame([(1, at(1000), "a")], schema).write.parquet(f"{scratch}/in/b0")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    found = J.watermarked_posts(spark, stream_of(spark, f"{scratch}/in", schema), f"{scratch}/out", state_partitions=2)
+    assert found.count() == 1 and state_partitions(f"{scratch}/out") == {"0", "1"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
