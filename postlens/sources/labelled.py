@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators import cleaning as C
 from postlens.operators import store as S
+from postlens.operators.joins import saved_meanwhile
 from postlens.sources.changes import ChangeLog, newest_by
 
 REASSEMBLED = "id BIGINT, timestamp TIMESTAMP, joined STRING"
@@ -29,15 +30,13 @@ class ReassembledPosts:
 
     def update(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Append what a batch of raw posts changes; returns ``(changed, before)``, the changed keys' rows now and then."""
-        incoming = C.joined_survivors(batch).groupBy("id", "timestamp").agg(F.min("joined").alias("joined")).persist()
-        try:
+        # Saved rather than cached: a cached table keeps one partition for each shuffle partition, however small the batch.
+        with saved_meanwhile(C.joined_survivors(batch).groupBy("id", "timestamp").agg(F.min("joined").alias("joined"))) as incoming:
             known = self.log.read_before(batch_id, incoming, ["id"]).select(
                 F.col("id").alias("_id"), F.col("timestamp").alias("_ts"), F.col("joined").alias("_joined"))
             same = (F.col("id") == F.col("_id")) & F.col("timestamp").eqNullSafe(F.col("_ts"))
             new = F.col("_joined").isNull() | (F.col("joined") < F.col("_joined"))
             changed = self.log.write(incoming.join(known, same, "left").where(new).select("id", "timestamp", "joined"), batch_id)
-        finally:
-            incoming.unpersist()
         keys = changed.select(F.col("id").alias("_id"), F.col("timestamp").alias("_ts"))
         same = (F.col("id") == F.col("_id")) & F.col("timestamp").eqNullSafe(F.col("_ts"))
         return changed, self.log.read_before(batch_id, changed, ["id"]).join(keys, same, "left_semi")

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from postlens.functions import text as T
 from postlens.operators import cleaning as C
 from postlens.operators import store as S
 
@@ -108,3 +109,9 @@ def test_retweet_prefix_is_a_parameter(spark):
     df = spark.createDataFrame([(1, "RT x"), (2, "MT y"), (3, None)], "id BIGINT, full_text STRING")
     assert [r["id"] for r in C.drop_retweets(df, prefix="MT").collect()] == [1]
     assert sorted(r["id"] for r in C.drop_retweets(df).where(F.lit(True)).collect()) == [2]
+
+
+def test_strip_symbols_keeps_only_ascii_letters_digits_and_spaces(spark):
+    text = "".join(map(chr, [*range(1, 0x3000), 0xFF21, 0xFFFD, 0x1D400, 0x1F600]))
+    row = spark.createDataFrame([(text,)], "text STRING").select(T.strip_symbols("text")).first()
+    assert row[0] == " 0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"

@@ -10,6 +10,7 @@ from postlens.operators.topics import latest_topics, parse_snapshot_lines
 from postlens.plans import streams as plans
 from postlens.sources import pages
 from postlens.sources.changes import ChangeLog, newest_by
+from postlens.sources.labelled import ReassembledPosts
 from postlens.streaming import jobs as J
 
 LANDED = "file_name STRING, search STRING, id BIGINT, created_at STRING, full_text STRING"
@@ -170,6 +171,27 @@ def test_no_post_of_a_backlog_is_late(spark, scratch):
     assert sorted(r.id for r in plans.watermarked_posts(spark, scratch).collect()) == [1000, 5000, 9000]
 
 
+def most_tasks(spark, sink, folder, schema, checkpoint):
+    """The tasks of the largest stage of a stream, where shuffles may use up to 60 partitions."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        query = J.run(stream_of(spark, folder, schema), checkpoint, sink=sink)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    return max(info.numTasks for s in stages if (info := tracker.getStageInfo(s)))
+
+
+def test_a_small_batch_of_posts_takes_few_tasks(spark, odd, scratch):
+    landed = landed_sample(spark, odd)
+    split_files(spark, landed, f"{scratch}/in", 1)
+    posts = ReassembledPosts(spark, f"{scratch}/out")
+    assert 0 < most_tasks(spark, lambda batch, i: posts.update(batch, i), f"{scratch}/in", landed.schema, f"{scratch}/c") < 60
+    assert posts.log.read_latest().count() > 0
+
+
 def state_partitions(folder):
     return {name for path, names, _ in os.walk(folder) if os.path.basename(os.path.dirname(path)) == "state" for name in names if name.isdigit()}
 
