@@ -10,7 +10,7 @@ from postlens.operators.topics import latest_topics, parse_snapshot_lines
 from postlens.plans import streams as plans
 from postlens.sources import pages
 from postlens.sources.changes import ChangeLog, newest_by
-from postlens.sources.labelled import ReassembledPosts
+from postlens.sources.labelled import LabelledStore, ReassembledPosts
 from postlens.streaming import jobs as J
 
 LANDED = "file_name STRING, search STRING, id BIGINT, created_at STRING, full_text STRING"
@@ -225,3 +225,11 @@ def test_watermark_state_has_its_own_number_of_partitions(spark, scratch):
     found = J.watermarked_posts(spark, stream_of(spark, f"{scratch}/in", schema), f"{scratch}/out", state_partitions=2)
     assert found.count() == 1 and state_partitions(f"{scratch}/out") == {"0", "1"}
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
+def test_labelling_a_small_batch_takes_few_tasks(spark, odd, scratch):
+    landed = landed_sample(spark, odd)
+    split_files(spark, landed, f"{scratch}/in", 1)
+    initial, lexicon, modifiers = (spark.read.parquet(f"{odd}/{name}.parquet") for name in ("labelled_posts", "lexicon", "modifiers"))
+    store = LabelledStore(spark, f"{scratch}/out", initial.select(*S.STORE_COLUMNS), lexicon, modifiers)
+    assert 0 < most_tasks(spark, store.update, f"{scratch}/in", landed.schema, f"{scratch}/c") < 60
