replay_runs: sort only words of the sentiment lists when scoring posts

Symptom: replay_runs spills to disk while it labels posts, and each labelling task holds many times what it reads.
Evidence: On 0.05 GB, a labelling task read 5 MB and held up to 220 MB: one sorted row for every word of its posts, though most words are in neither list. On 6 million posts (4 GB of memory, 8 tasks at once), Spark's event log shows 1,379 of 1,695 MB spilled there.
Fix: Words in neither list are counted before the window and dropped. The window finds context words by their position. Texts that may share an id are still scored with all their words.
Effect: at 1 GB of input CPU 968 -> 1040 s, shuffle 2.52 -> 2.52 GB, spill 1.34 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 847 -> 445 MB; at 6 GB of input CPU 4479 -> 3536 s, shuffle 15.12 -> 15.12 GB, spill 7.82 -> 1.56 GB, read 9.03 -> 9.03 GB, longest task 36 -> 25 s, peak JVM execution memory of a task 1460 -> 940 MB; with hot keys, at 1 GB of input CPU 1010 -> 743 s, shuffle 2.52 -> 2.52 GB, spill 1.34 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 847 -> 445 MB.

@@ -23,12 +23,13 @@ unless 'at' or 'very' stands before it, and 'kind' in 'kind of' has no valence.
 
 The lexicon and the modifiers are tables, so a user can load the published
 word list. Plan: one ``posexplode`` of the token arrays, one left join to the
-(size-checked, broadcast) word table, ``lag`` over a window for the context
-words, and one aggregate per text. The window and the aggregate are keyed
-like the text rows, so when the input is already hash-partitioned on those
-keys (as ``clean_text``'s output is) neither adds a shuffle. Valences are summed
-as decimals, so shares are exact before rounding and independent of the order
-of addition.
+(size-checked, broadcast) word table, a window for the context words, and one
+aggregate per text. Words that are in neither list only count towards ``Z``, so
+texts with a key of their own lose them before the window sorts its rows. The
+window and the aggregate are keyed like the text rows, so when the input is
+already hash-partitioned on those keys (as ``clean_text``'s output is) neither
+adds a shuffle. Valences are summed as decimals, so shares are exact before
+rounding and independent of the order of addition.
 """
 
 from __future__ import annotations
@@ -87,36 +88,46 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame, keys
     Returns ``keys + [pos, neg, neu, compound]`` (doubles), plus the text column
     when ``keep_text``. The text is carried on each row's first token only, so
     long texts are not copied once per token. Unless ``partitioned`` says the
-    rows are already hash-partitioned on ``keys``, the texts are shuffled by
-    key before they are split into tokens, so the shuffle moves one row per
-    text rather than one per token.
+    rows are already hash-partitioned on ``keys``, with one text for each key,
+    the texts are shuffled by key before they are split into tokens, so the
+    shuffle moves one row per text rather than one per token.
     """
     words = word_table(lexicon, modifiers)
     words = F.broadcast(words)  # a fixed list of a few hundred words
     if not partitioned:
         texts = texts.repartition(*keys)
     text = F.col(text_col)
-    exploded = texts.select(*keys, text.alias("_text"), F.posexplode_outer(scoring_words(text)).alias("pos", "tok"))
-    exploded = exploded.select(
-        *keys, "pos", "tok", F.col("_text").isNull().alias("_null"),
-        F.when(F.col("pos").isNull() | (F.col("pos") == 0), F.col("_text")).alias("_text"))
+    texts = texts.select(*keys, text.alias("_text"), scoring_words(text).alias("_words"))
+    exploded = texts.select(*keys, "_text", F.array_size("_words").alias("_n"), F.posexplode_outer("_words").alias("pos", "tok"))
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    exploded = exploded.select(*keys, "pos", "tok", F.col("_text").isNull().alias("_null"),
+                               F.when(first, F.col("_text")).alias("_text"), F.when(first, F.col("_n")).alias("_n"))
     rows = exploded.join(words, "tok", "left")
+    # Where a key may have several texts, their tokens are each other's context, so all of them are needed.
+    known_only = partitioned and not phrases
+    if known_only:
+        rows = rows.where(first | F.col("v0").isNotNull() | F.col("kind").isNotNull())
 
     ordered = Window.partitionBy(*keys).orderBy("pos")
     # Same partitioning and order, whole frame: Spark evaluates both in one pass.
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def before(value: Column, d: int) -> Column:
+        """``value`` of the token ``d`` places before, NULL if it was dropped."""
+        return F.first(value).over(ordered.rangeBetween(-d, -d)) if known_only else F.lag(value, d).over(ordered)
+
     context = [F.min(F.when(F.col("kind") == CONTRAST, F.struct("pos", "weight"))).over(whole).alias("_contrast")]
     for d in range(1, len(DISTANCE_SCALES) + 1):
-        context += [F.lag(F.col("v0").isNull(), d).over(ordered).alias(f"_out{d}"),
-                    F.lag("kind", d).over(ordered).alias(f"_kind{d}"),
-                    F.lag("weight", d).over(ordered).cast("decimal(10,6)").alias(f"_w{d}")]
+        context += [before(F.col("v0").isNull(), d).alias(f"_out{d}"),
+                    before(F.col("kind"), d).alias(f"_kind{d}"),
+                    before(F.col("weight"), d).cast("decimal(10,6)").alias(f"_w{d}")]
         if phrases:
             context.append(F.lag("tok", d).over(ordered).alias(f"_tok{d}"))
     own = F.col("v0")
     if phrases:
         kind_of = (F.col("tok") == "kind") & F.coalesce(F.lead("tok").over(ordered) == "of", F.lit(False))
         own = F.when(~kind_of, own)
-    valued = rows.select(*keys, "pos", "_null", "_text", own.alias("v"), *context)
+    valued = rows.select(*keys, "pos", "_null", "_text", "_n", own.alias("v"), *context)
     # One projection per rule keeps each step's expression small.
     v = F.col("v")
     for d, scale in enumerate(DISTANCE_SCALES, start=1):
@@ -139,14 +150,14 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, modifiers: DataFrame, keys
         .when(F.col("pos") < contrast["pos"], _dec(v * F.lit(before_contrast)))
         .when(F.col("pos") > contrast["pos"], _dec(v * contrast["weight"].cast("decimal(10,6)")))
         .otherwise(v))
-    valued = valued.select(*keys, "pos", "_null", "_text",
+    valued = valued.select(*keys, "_null", "_text", "_n",
                            F.when(F.col("pos").isNotNull(), F.coalesce(_dec(v), _dec(F.lit(0)))).alias("v"))
 
     zero = _dec(F.lit(0))
     sums = valued.groupBy(*keys).agg(
         F.coalesce(F.sum(F.when(F.col("v") > 0, F.col("v") + 1)), zero).alias("P"),
         F.coalesce(F.sum(F.when(F.col("v") < 0, 1 - F.col("v"))), zero).alias("N"),
-        F.count(F.when(F.col("v") == 0, True)).alias("Z"),
+        (F.coalesce(F.sum("_n"), F.lit(0)) - F.count_if(F.col("v") != 0)).alias("Z"),
         F.coalesce(F.sum("v"), zero).alias("S"),
         F.max("_null").alias("_null"),
         F.max("_text").alias("_text"),

@@ -33,18 +33,34 @@ def tables(spark, lexicon=LEXICON, modifiers=MODIFIERS):
             spark.createDataFrame(modifiers, "token STRING, kind STRING, weight DOUBLE"))
 
 
-def test_scoring_cases(spark):
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_scoring_cases(spark, partitioned):
     lexicon, modifiers = tables(spark)
     texts = spark.createDataFrame([(i, t) for i, (t, *_) in enumerate(CASES)] + [(99, None)],
                                   "_id BIGINT, full_text STRING")
-    scored = {r["_id"]: r for r in score_texts(texts, lexicon, modifiers, ["_id"]).collect()}
+    scored = {r["_id"]: r for r in score_texts(texts, lexicon, modifiers, ["_id"], partitioned=partitioned).collect()}
     for i, (_, pos, neg, _label) in enumerate(CASES):
         assert (scored[i]["pos"], scored[i]["neg"]) == (pos, neg), CASES[i][0]
     assert scored[99]["pos"] is None and scored[99]["compound"] is None
-    labelled = {r["_id"]: r["target"] for r in label_texts(texts, lexicon, modifiers, ["_id"]).collect()}
+    labelled = {r["_id"]: r["target"] for r in label_texts(texts, lexicon, modifiers, ["_id"], partitioned=partitioned).collect()}
     assert labelled == {**{i: c[3] for i, c in enumerate(CASES)}, 99: None}
 
 
+def test_only_known_words_are_sorted(spark):
+    lexicon, modifiers = tables(spark)
+    texts = spark.createDataFrame([(1, "a very good day")], "_id BIGINT, full_text STRING")
+    plan = label_texts(texts, lexicon, modifiers, ["_id"], partitioned=True)._jdf.queryExecution().optimizedPlan().toString()
+    below_window = plan[plan.index("+- Window"):]
+    assert "+- Filter" in below_window[:below_window.index("Join LeftOuter")]
+
+
+def test_texts_of_one_id_are_scored_together(spark):
+    lexicon, modifiers = tables(spark)
+    texts = spark.createDataFrame([(1, "very good"), (1, "very good"), (2, "good x day but bad"), (2, None)], "_id BIGINT, full_text STRING")
+    scored = score_texts(texts, lexicon, modifiers, ["_id"]).collect()
+    assert {tuple(r) for r in scored} == {(1, 0.781, 0.0, 0.219, 0.7972), (2, None, None, None, None)}
+
+
 WHITESPACE = re.compile(r"[\t\n\x0b\x0c\r \x85\xa0  -     　]+")
 
 
@@ -85,15 +101,16 @@ def brute_force_scores(text, lexicon, modifiers, before=Decimal("0.5")):
     return share(p), share(n), share(Decimal(z)), compound
 
 
+@pytest.mark.parametrize("partitioned", [False, True])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_scores_match_brute_force_on_stored_corpus(spark, data_root, folder):
+def test_scores_match_brute_force_on_stored_corpus(spark, data_root, folder, partitioned):
     d = f"{data_root}/{folder}"
     lexicon = spark.read.parquet(f"{d}/lexicon.parquet")
     modifiers = spark.read.parquet(f"{d}/modifiers.parquet")
     stored = spark.read.parquet(f"{d}/labelled_posts.parquet").select("_id", "full_text")
     lex = {r["token"]: Decimal(str(r["valence"])) for r in lexicon.collect()}
     mods = {r["token"]: (r["kind"], Decimal(str(r["weight"]))) for r in modifiers.collect()}
-    got = {r["_id"]: r for r in score_texts(stored, lexicon, modifiers, ["_id"]).collect()}
+    got = {r["_id"]: r for r in score_texts(stored, lexicon, modifiers, ["_id"], partitioned=partitioned).collect()}
     texts = {r["_id"]: r["full_text"] for r in stored.collect()}
     assert set(got) == set(texts)
     mismatches = []
