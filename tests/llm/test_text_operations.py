@@ -97,6 +97,19 @@ def test_shingles_are_compared_by_their_whole_hashes(spark):
     assert [tuple(r) for r in similarity._links(pairs, docs, 5, 75).collect()] == [(1, 3)]
 
 
+def test_outlines_tell_long_texts_apart(spark):
+    rng = random.Random(3)
+    one, other = ([f"w{rng.randrange(5000)}" for _ in range(8000)] for _ in range(2))
+    longer = one + other[:400]  # long enough for an outline with more bins
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate((one, other, longer))], "doc_id long, text string")
+    _, outlines = similarity._members(docs, 5)
+    assert len({len(r.outline) for r in outlines.collect()}) == 2
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2)], "a long, b long")
+    assert [tuple(r) for r in similarity._alike(pairs, outlines, 75).collect()] == [(0, 2)]
+    groups = {r.doc_id: r.component_id for r in similarity.similar_groups(docs).collect()}
+    assert groups == {0: 0, 1: 1, 2: 0}
+
+
 def test_copies_that_link_only_through_other_copies(spark):
     """Copies altered so much that many are near the threshold, to their common text and to each other."""
     rng = random.Random(11)
